@@ -1,0 +1,81 @@
+"""Snapshot folders of a PageRank run: completeness, lookup and restart.
+
+Step ``i`` of a run lives in folder ``i`` below the snapshot folder.  A step
+is complete when Spark's output committer has written its ``_SUCCESS``
+marker; a folder without it was left by a stopped run.  Such a folder is
+never deleted (it was not made by this run): the step is written again
+beside it, as ``i.retry-<id>``, and readers take the complete copy.
+
+Folder listing goes through Hadoop's ``FileSystem`` API, so the snapshot
+folder may be on HDFS, S3 or a local disk alike.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quiver.sources.text import read_ranks
+
+SUCCESS = "_SUCCESS"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def _complete(spark: SparkSession, folder: str) -> bool:
+    return _exists(spark, f"{folder}/{SUCCESS}")
+
+
+def complete_copy(spark: SparkSession, snapshot_dir: str, step: int) -> str | None:
+    """Path of a complete copy of ``step``, or None."""
+    base = snapshot_dir.rstrip("/")
+    names = [n for n in _children(spark, base) if n == str(step) or n.startswith(f"{step}.retry-")]
+    names.sort(key=lambda n: (n != str(step), n))
+    for name in names:
+        if _complete(spark, f"{base}/{name}"):
+            return f"{base}/{name}"
+    return None
+
+
+def step_folder(spark: SparkSession, snapshot_dir: str, step: int) -> str:
+    """Where to write ``step``: folder ``step``, or a retry folder beside a stale one."""
+    base = snapshot_dir.rstrip("/")
+    primary = f"{base}/{step}"
+    if not _exists(spark, primary):
+        return primary
+    return f"{base}/{step}.retry-{uuid.uuid4().hex}"
+
+
+def last_complete_step(spark: SparkSession, snapshot_dir: str, iterations: int) -> int:
+    """The largest ``j`` such that steps ``1..j`` all have a complete copy."""
+    done = 0
+    for step in range(1, iterations + 1):
+        if complete_copy(spark, snapshot_dir, step) is None:
+            break
+        done = step
+    return done
+
+
+def read_snapshot(spark: SparkSession, snapshot_dir: str, step: int) -> DataFrame:
+    """The ranks of a complete ``step`` as ``(id, rank)``."""
+    path = complete_copy(spark, snapshot_dir, step)
+    if path is None:
+        raise FileNotFoundError(f"no complete snapshot of step {step} in {snapshot_dir}")
+    return read_ranks(spark, path)
