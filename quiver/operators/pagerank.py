@@ -13,9 +13,10 @@ Layout for scale:
 * links are folded to weighted distinct pairs and each carries its fixed
   ``share = rows / outdeg(src)`` once, before the loop; links to the sink are
   folded into a per-vertex ``leak`` fraction, so ``D = sum(rank * leak)``;
-* every step is one join of links with ranks (hot sources are salted, see
-  :func:`quiver.operators.skew.salted_join`), one partial-aggregated sum per
-  target and one left join back onto the vertices;
+* links are persisted hash-partitioned by source (and by a sub-key that
+  spreads the links of a hot source over several tasks), so every step is
+  one join that moves only the rank table, one partial-aggregated sum per
+  target and one left join back onto the rank table;
 * each step's ranks are written with ``checkpoint()`` to the session's
   checkpoint folder, which cuts the lineage (the plan does not grow with the
   iteration count) and survives the loss of an executor;
@@ -26,11 +27,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.skew import (DEFAULT_HOT_ROWS, attach_by_key, default_max_salts,
-                                   expand_multiplicity, hot_key_rows, salt_plan, salted_join)
+                                   expand_multiplicity, hot_key_rows, salt_plan)
 from quiver.session import shared_root
 
 
@@ -38,9 +40,12 @@ from quiver.session import shared_root
 class RankGraph:
     """A link graph prepared for ranking.
 
-    ``links``: ``(src, dst, share)`` for links between vertices;
-    ``vertices``: ``(id, leak)``; ``n``: number of vertices;
-    ``salts``: hot sources and their sub-key counts for the contribution join.
+    ``links``: ``(src, dst, share)`` for links between vertices (plus
+    ``_salt`` when some sources are hot),
+    persisted and hash-partitioned by ``(src, _salt)`` so the per-step join
+    only moves the vertex-sized rank table; ``vertices``: ``(id, leak)``;
+    ``n``: number of vertices; ``salts``: ``(id, salts)`` of hot sources,
+    whose links are spread over ``salts`` sub-keys.
     """
 
     links: DataFrame
@@ -58,9 +63,12 @@ def prepare(links: DataFrame, extra_vertices: DataFrame | None = None,
     ``extra_vertices`` (an ``id`` column).  Links from the sink are dropped.
     Out-degree counts every link row, links to the sink included.
     """
+    spark = links.sparkSession
     if sink_id is not None:
         links = links.where(F.col("src") != F.lit(sink_id))
     pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    if materialize:
+        pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     to_sink = F.col("dst") == F.lit(sink_id) if sink_id is not None else F.lit(False)
     out = pairs.groupBy(F.col("src").alias("id")).agg(
         F.sum("w").alias("outdeg"),
@@ -72,43 +80,102 @@ def prepare(links: DataFrame, extra_vertices: DataFrame | None = None,
         ends = ends.where(F.col("id") != F.lit(sink_id))
     if extra_vertices is not None:
         ends = ends.unionByName(extra_vertices.select("id"))
-    ids = ends.distinct()
-    vertices = (ids.join(out, "id", "left")
-                   .select("id", F.when(F.col("outdeg").isNull(), F.lit(1.0))
-                                  .otherwise(F.col("sink_rows") / F.col("outdeg")).alias("leak")))
+    vertices = (ends.distinct().join(out, "id", "left")
+                    .select("id", F.when(F.col("outdeg").isNull(), F.lit(1.0))
+                                   .otherwise(F.col("sink_rows") / F.col("outdeg")).alias("leak")))
 
     hot = hot_key_rows(out.select("id", "outdeg", "fanout"), "id", "fanout", hot_rows)
-    hot_out = [(r["id"], r["outdeg"]) for r in hot]
-    degree = out.select("id", "outdeg")
+    salts = salt_plan(hot, "id", "fanout", hot_rows, default_max_salts(links))
     real = pairs.where(~to_sink) if sink_id is not None else pairs
-    with_deg = attach_by_key(real, degree, "src", "id",
-                             [tuple(r) for r in hot_out])
-    shares = with_deg.select("src", "dst", (F.col("w") / F.col("outdeg")).alias("share"))
+    with_deg = attach_by_key(real, out.select("id", "outdeg"), "src", "id",
+                             [(r["id"], r["outdeg"]) for r in hot])
+    shares = _salted_links(spark, with_deg.select(
+        "src", "dst", (F.col("w") / F.col("outdeg")).alias("share")), salts)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["src", "_salt"] if salts else ["src"]
+    shares = shares.repartition(partitions, *keys)
     if materialize:
-        shared_root(links.sparkSession)
-        shares = shares.repartition("src").checkpoint()
+        shared_root(spark)
+        shares = _cache_partitioned(spark, shares)
         vertices = vertices.checkpoint()
+        pairs.unpersist()
     n = vertices.count()
-    salts = salt_plan(hot, "id", "fanout", hot_rows, default_max_salts(links))
     return RankGraph(links=shares, vertices=vertices, n=n, salts=salts)
 
 
+def _cache_partitioned(spark, df: DataFrame) -> DataFrame:
+    """Persist ``df`` keeping its hash partitioning visible to later joins.
+
+    Adaptive execution may re-plan a cached plan and coalesce its partitions,
+    which hides the partitioning and costs a shuffle of the links in every
+    step; it is switched off for the cached plan only.
+    """
+    key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    return cached
+
+
+def _salt_table(spark, salts: list) -> DataFrame:
+    return spark.createDataFrame([(int(k), int(n)) for k, n in salts], "_sk BIGINT, _sn INT")
+
+
+def _salted_links(spark, links: DataFrame, salts: list) -> DataFrame:
+    """Add ``_salt``: a hash of the link for hot sources, 0 otherwise."""
+    if not salts:
+        return links
+    table = _salt_table(spark, salts)
+    tagged = links.join(F.broadcast(table), F.col("src") == F.col("_sk"), "left")
+    salt = F.when(F.col("_sn").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("src", "dst"), F.col("_sn")).cast("int"))
+    return tagged.select("src", "dst", "share", salt.alias("_salt"))
+
+
+def _with_leak(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """The iteration state ``(id, rank, leak)``."""
+    if "leak" in ranks.columns:
+        return ranks.select("id", "rank", "leak")
+    return ranks.select("id", "rank").join(graph.vertices, "id")
+
+
 def uniform_ranks(graph: RankGraph) -> DataFrame:
-    """``(id, rank)`` with every vertex at ``1 / N``."""
+    """``(id, rank, leak)`` with every vertex at ``1 / N``."""
     n = max(graph.n, 1)
-    return graph.vertices.select("id", F.lit(1.0 / n).alias("rank"))
+    return graph.vertices.select("id", F.lit(1.0 / n).alias("rank"), "leak")
 
 
 def ranks_from(graph: RankGraph, stored: DataFrame) -> DataFrame:
-    """``(id, rank)`` for every vertex from a stored vector; 0.0 where it has no row."""
+    """``(id, rank, leak)`` for every vertex from a stored vector; 0.0 where it has no row."""
     return (graph.vertices.join(stored.select("id", "rank"), "id", "left")
-                 .select("id", F.coalesce(F.col("rank"), F.lit(0.0)).alias("rank")))
+                 .select("id", F.coalesce(F.col("rank"), F.lit(0.0)).alias("rank"), "leak"))
 
 
 def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """``(id, contribution)`` per distinct link: ``rank(src) * share`` sent to ``id``."""
-    r = ranks.select(F.col("id").alias("rid"), F.col("rank"))
-    joined = salted_join(graph.links, r, "src", "rid", graph.salts, row_basis=["src", "dst"])
+    """``(id, contribution)`` per distinct link: ``rank(src) * share`` sent to ``id``.
+
+    Ranks of hot sources are replicated to each of their sub-keys; the links
+    stay where they are.
+    """
+    spark = ranks.sparkSession
+    r = ranks.select(F.col("id").alias("rid"), "rank")
+    if graph.salts:
+        table = _salt_table(spark, graph.salts)
+        r = (r.join(F.broadcast(table), F.col("rid") == F.col("_sk"), "left")
+              .select("rid", "rank", F.explode(F.when(F.col("_sn").isNull(), F.array(F.lit(0)))
+                                               .otherwise(F.sequence(F.lit(0), F.col("_sn") - 1)))
+                      .alias("_rsalt")))
+        on = (F.col("src") == F.col("rid")) & (F.col("_salt") == F.col("_rsalt"))
+    else:
+        on = F.col("src") == F.col("rid")
+    joined = graph.links.join(r, on)
     return joined.select(F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("contribution"))
 
 
@@ -121,23 +188,24 @@ def incoming_mass(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 
 def dangling_mass(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """One row ``(mass)``: rank of vertices without out-links plus rank sent to the sink."""
-    joined = ranks.join(graph.vertices, "id")
-    return joined.agg(F.coalesce(F.sum(F.col("rank") * F.col("leak")), F.lit(0.0)).alias("mass"))
+    state = _with_leak(graph, ranks)
+    return state.agg(F.coalesce(F.sum(F.col("rank") * F.col("leak")), F.lit(0.0)).alias("mass"))
 
 
 def _step_frame(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``(id, rank, leak, mass)``: old rank, leak fraction and incoming mass per vertex."""
-    inc = contributions(graph, ranks).groupBy("id").agg(F.sum("contribution").alias("mass"))
-    base = ranks.join(graph.vertices, "id")
-    return (base.join(inc, "id", "left")
-                .select("id", "rank", "leak", F.coalesce(F.col("mass"), F.lit(0.0)).alias("mass")))
+    state = _with_leak(graph, ranks)
+    inc = contributions(graph, state).groupBy("id").agg(F.sum("contribution").alias("mass"))
+    return (state.join(inc, "id", "left")
+                 .select("id", "rank", "leak", F.coalesce(F.col("mass"), F.lit(0.0)).alias("mass")))
 
 
 def step(graph: RankGraph, ranks: DataFrame, alpha: float, checkpoint: bool = True) -> DataFrame:
-    """One PageRank update; returns ``(id, rank)``.
+    """One PageRank update; returns the state ``(id, rank, leak)``.
 
-    With ``checkpoint`` the intermediate frame is checkpointed before the
-    dangling mass is read from it, so the returned frame has a short lineage.
+    With ``checkpoint`` the intermediate frame is written to the checkpoint
+    folder before the dangling mass is read from it, so the returned frame
+    has a short lineage whatever the iteration count.
     """
     frame = _step_frame(graph, ranks)
     if checkpoint:
@@ -145,22 +213,22 @@ def step(graph: RankGraph, ranks: DataFrame, alpha: float, checkpoint: bool = Tr
     d = frame.agg(F.sum(F.col("rank") * F.col("leak"))).first()[0] or 0.0
     n = max(graph.n, 1)
     new_rank = F.lit(alpha / n) + F.lit(1.0 - alpha) * (F.col("mass") + F.lit(d / n))
-    return frame.select("id", new_rank.alias("rank"))
+    return frame.select("id", new_rank.alias("rank"), "leak")
 
 
 def run(graph: RankGraph, ranks: DataFrame, alpha: float = 0.15, iterations: int = 10,
         on_step=None) -> DataFrame:
-    """``iterations`` steps from ``ranks``; no convergence test.
+    """``iterations`` steps from ``ranks``; no convergence test.  Returns ``(id, rank)``.
 
     ``on_step(i, ranks)`` is called after step ``i`` (1-based) with that
-    step's checkpointed ranks, e.g. to write a snapshot or record the total.
+    step's ``(id, rank)``, e.g. to write a snapshot or record the total.
     """
-    current = ranks
+    current = _with_leak(graph, ranks)
     for i in range(1, iterations + 1):
         current = step(graph, current, alpha)
         if on_step is not None:
-            on_step(i, current)
-    return current
+            on_step(i, current.select("id", "rank"))
+    return current.select("id", "rank")
 
 
 def pagerank(links: DataFrame, alpha: float = 0.15, iterations: int = 10,

@@ -241,8 +241,8 @@ def pagerank_snapshots(spark: SparkSession, folder: str, snapshot_dir: str, firs
     ranks = pr.ranks_from(graph, stored)
     for i in range(first_step, iterations + 1):
         ranks = pr.step(graph, ranks, alpha)
-        sinks.write_delimited(ranks, step_folder(spark, snapshot_dir, i))
-    return ranks
+        sinks.write_delimited(ranks.select("id", "rank"), step_folder(spark, snapshot_dir, i))
+    return ranks.select("id", "rank")
 
 
 def pagerank_snapshot_job(spark: SparkSession, folder: str, snapshot_dir: str | None = None) -> DataFrame:

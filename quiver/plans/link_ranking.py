@@ -166,7 +166,7 @@ def first_ranks(spark: SparkSession, folder: str) -> DataFrame:
 def uniform_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Every page of the link graph at rank 1/N."""
     graph = pr.prepare(_links(spark, folder), sink_id=SINK, materialize=False)
-    return pr.uniform_ranks(graph)
+    return pr.uniform_ranks(graph).select("id", "rank")
 
 
 def _stored_start(spark: SparkSession, folder: str):
@@ -194,7 +194,7 @@ def dangling_mass(spark: SparkSession, folder: str) -> DataFrame:
 def pagerank_step(spark: SparkSession, folder: str) -> DataFrame:
     """One update from the stored vector with jump 0.15."""
     graph, ranks = _stored_start(spark, folder)
-    return pr.step(graph, ranks, ALPHA)
+    return pr.step(graph, ranks, ALPHA).select("id", "rank")
 
 
 def chain_graph(spark: SparkSession, folder: str) -> DataFrame:
