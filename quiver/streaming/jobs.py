@@ -5,9 +5,8 @@ Every job takes a streaming DataFrame, so the source is the caller's choice
 folder and a table folder.  The counting jobs are stateless: each micro-batch
 is pre-aggregated by Spark and merged into a :class:`BatchLogTable` in
 ``add`` mode, so late rows land in their own key however late they are and
-the stream keeps no state that grows with the data.  The watermark job is
-the exception: dropping rows that lag the latest event time needs Spark's
-state store, and its window counts are upserted in ``replace`` mode.
+the stream keeps no state that grows with the data.  The watermark job
+also logs the latest event time seen, one value per batch.
 """
 
 from __future__ import annotations
@@ -116,21 +115,39 @@ def edge_line_validation_stream(lines: DataFrame, edges_path: str, quarantine_pa
 
 
 def watermarked_hourly_follows_stream(follows: DataFrame, table_path: str, checkpoint: str,
-                                      delay: str = "1 day", available_now: bool = True):
+                                      delay: str = "1 day", available_now: bool = True,
+                                      compact_every: int = 50):
     """Hourly new followers, dropping rows older than the latest seen time minus ``delay``.
 
-    A stateful windowed count with a watermark in update mode; each batch's
-    updated windows replace their stored values.  Windows behind the
-    watermark are finished and evicted from the state store.
+    Spark's own watermark only guarantees that rows inside the delay are
+    kept; rows behind it "may or may not" be aggregated.  The rule is applied
+    exactly instead: batch ``n`` drops rows whose time is below (latest time
+    seen in batches before ``n``) minus ``delay``, the same threshold Spark's
+    watermark would use.  The running latest time is logged per batch next to
+    the counts, so a replayed batch sees the same threshold and the counts
+    stay additive and stateless.
     """
     spark = follows.sparkSession
-    table = BatchLogTable(spark, table_path, ["id", "window_start"], mode="replace")
-    counts = (_edges(follows).where(F.col("followed_at").isNotNull())
-              .withWatermark("followed_at", delay)
-              .groupBy(F.col("dst").alias("id"), F.window("followed_at", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("follows"))
-              .select("id", F.col("window.start").alias("window_start"), "follows"))
+    table = BatchLogTable(spark, f"{table_path}", ["id", "window_start"], mode="add")
+    latest = BatchLogTable(spark, f"{table_path}.latest", ["k"], mode="replace")
+    delay_interval = F.expr(f"INTERVAL {delay}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-    return _run(counts, sink, checkpoint, available_now, output_mode="update")
+        rows = _edges(batch).where(F.col("followed_at").isNotNull())
+        seen = latest.read_upto(batch_id - 1) if batch_id > 0 else None
+        seen_time = seen.first()["latest"] if seen is not None else None
+        kept = rows if seen_time is None else rows.where(
+            F.col("followed_at") >= F.lit(seen_time) - delay_interval)
+        counts = kept.groupBy(F.col("dst").alias("id"),
+                              F.date_trunc("hour", "followed_at").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("follows"))
+        table.write_batch(counts, batch_id)
+        batch_max = rows.agg(F.max("followed_at")).first()[0]
+        candidates = [t for t in (seen_time, batch_max) if t is not None]
+        if candidates:
+            latest.write_batch(spark.createDataFrame([(0, max(candidates))], "k INT, latest TIMESTAMP"),
+                               batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch_id)
+            latest.compact(batch_id)
+    return _run(follows, sink, checkpoint, available_now)

@@ -118,6 +118,11 @@ class BatchLogTable:
             return None
         return self._merge(self.spark.read.parquet(*paths))
 
+    def read_upto(self, batch_id: int) -> DataFrame | None:
+        """The merged table over committed batches up to ``batch_id``, or None when empty."""
+        merged = self._merged(batch_id)
+        return None if merged is None else merged.drop(BATCH_COL)
+
     def read(self, schema: str | None = None) -> DataFrame:
         """The merged table without the batch column; empty with ``schema`` when nothing is committed."""
         merged = self._merged(None)
