@@ -17,7 +17,7 @@ ALPHA = 0.15
 ITERATIONS = 10
 TOP_K = 100
 FIRST_N = 101
-# chain sizes: the recorded golden run and the top-k report run
+# chain sizes: the run with known exact ranks and the top-k report run
 GOLDEN_CHAIN_K = 1000
 REPORT_CHAIN_K = 100
 
@@ -207,6 +207,6 @@ def chain_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pagerank_chain_golden(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten jump-free steps on the k = 1000 chain with sink 0 (the recorded run)."""
+    """Ten jump-free steps on the k = 1000 chain with sink 0 (its ranks are known exactly)."""
     return pr.pagerank(pr.chain_graph(spark, GOLDEN_CHAIN_K), alpha=0.0,
                        iterations=ITERATIONS, sink_id=SINK)

@@ -1,4 +1,4 @@
-"""PageRank against hand-computed values, the recorded chain run and invariants."""
+"""PageRank against hand-computed values, the known k = 1000 chain ranks and invariants."""
 
 from __future__ import annotations
 
@@ -49,8 +49,8 @@ def test_chain_100_positions(spark):
     assert ids[:3] == [11, 12, 13] and len(ids) == 100
 
 
-def test_recorded_chain_run(spark):
-    """The recorded k = 1000, jump-free, ten-step run; rank depends on chain position only."""
+def test_known_chain_ranks(spark):
+    """The k = 1000, jump-free, ten-step chain run with known ranks; rank depends on chain position only."""
     ranks = pr.pagerank(pr.chain_graph(spark, 1000), alpha=0.0, iterations=10, sink_id=0)
     want = {1: 1.0090360841261088e-9, 2: 2.017064140196183e-9, 5: 5.035110205251211e-9,
             9: 9.045120210252258e-9, 10: 1.0045120210252272e-8, 70: 1.0100451202102523e-6}
