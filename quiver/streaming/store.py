@@ -65,15 +65,28 @@ class BatchLogTable:
                 found.setdefault(int(m.group(1)), f"{self.path}/{name}")
         return found
 
+    def _glob(self, pattern: str) -> list[str]:
+        fs, jpath = self._fs(f"{self.path}/{pattern}")
+        found = fs.globStatus(jpath)
+        return [] if found is None else sorted(s.getPath().getName() for s in found)
+
     def _target(self, prefix: str, batch_id: int) -> str | None:
-        """Folder to write, or None when a committed copy exists already."""
+        """Folder to write, or None when a committed copy exists already.
+
+        Looks up the batch's own folder (and its retries, only when a stale
+        folder is there), never the whole table, so the check stays cheap
+        however many batches the table holds.
+        """
         name = f"{prefix}={batch_id:012d}"
-        for existing in self._children():
-            if (existing == name or existing.startswith(name + ".retry-")) and \
-                    self._exists(f"{self.path}/{existing}/{SUCCESS}"):
-                return None
         primary = f"{self.path}/{name}"
-        return primary if not self._exists(primary) else f"{primary}.retry-{uuid.uuid4().hex}"
+        if not self._exists(primary):
+            return primary
+        if self._exists(f"{primary}/{SUCCESS}"):
+            return None
+        for retry in self._glob(f"{name}.retry-*"):
+            if self._exists(f"{self.path}/{retry}/{SUCCESS}"):
+                return None
+        return f"{primary}.retry-{uuid.uuid4().hex}"
 
     # ------------------------------------------------------------ writing
     def write_batch(self, df: DataFrame, batch_id: int) -> bool:

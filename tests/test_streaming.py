@@ -117,3 +117,17 @@ def test_token_and_line_validation_streams(spark, scratch):
     bad = BatchLogTable(spark, f"{scratch}/qr", ["path", "line_no"], mode="append").read().collect()
     assert [(r.line_no, r.src, r.dst) for r in edges] == [(1, 1, 2)]
     assert sorted((r.line_no, r.reason) for r in bad) == [(2, "not_a_number"), (3, "empty"), (4, "field_count")]
+
+
+def test_crashed_batch_folder_is_ignored_and_rewritten(spark, scratch):
+    table = BatchLogTable(spark, f"{scratch}/t", ["id"], mode="add")
+    batch = spark.createDataFrame([(1, 2)], "id BIGINT, followers BIGINT")
+    # a folder left by a write that died before its commit marker
+    stale = f"{scratch}/t/batch=000000000000"
+    batch.write.parquet(stale)
+    os.remove(f"{stale}/_SUCCESS")
+    assert table.read("id BIGINT, followers BIGINT").count() == 0
+    assert table.write_batch(batch, 0)
+    assert not table.write_batch(batch, 0)
+    assert os.path.exists(stale)
+    assert dict(tuple(r) for r in table.read().collect()) == {1: 2}
