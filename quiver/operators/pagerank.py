@@ -162,7 +162,8 @@ def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``(id, contribution)`` per distinct link: ``rank(src) * share`` sent to ``id``.
 
     Ranks of hot sources are replicated to each of their sub-keys; the links
-    stay where they are.
+    stay where they are.  The rank side is the hash-join build side, so the
+    co-partitioned links stream through without being sorted or moved.
     """
     spark = ranks.sparkSession
     r = ranks.select(F.col("id").alias("rid"), "rank")
@@ -175,7 +176,7 @@ def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
         on = (F.col("src") == F.col("rid")) & (F.col("_salt") == F.col("_rsalt"))
     else:
         on = F.col("src") == F.col("rid")
-    joined = graph.links.join(r, on)
+    joined = graph.links.join(r.hint("shuffle_hash"), on)
     return joined.select(F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("contribution"))
 
 

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -298,29 +299,38 @@ def approx_triangle_count(edges: DataFrame, sample_wedges: int = 2_000_000,
     only wedges on kept anchors are closed, and the cycle count is scaled by
     ``1 / p``.  The work of the two joins shrinks by ``p``; when the graph has
     fewer wedges than ``sample_wedges`` the estimate is exact.
+
+    The oriented pair table is persisted while the two passes over it run and
+    released afterwards; the single resulting number is returned as a
+    one-row frame.
     """
+    spark = edges.sparkSession
     parts = triangle_parts(edges, hot_rows=hot_rows)
-    o = parts.oriented
-    out_deg = o.groupBy("a").agg(F.count(F.lit(1)).alias("d"))
-    wedges = out_deg.agg(F.coalesce(F.sum(F.col("d") * (F.col("d") - 1) / 2), F.lit(0.0))).first()[0]
-    if not wedges:
-        return edges.sparkSession.createDataFrame([(0.0,)], "triangles DOUBLE")
-    p = min(1.0, sample_wedges / float(wedges))
-    buckets = 1 << 20
-    keep = F.pmod(F.xxhash64("a", "b"), F.lit(buckets)) < F.lit(int(p * buckets))
-    anchor = o.where(keep) if p < 1.0 else o
-    first = anchor.select("a", F.col("b").alias("x"), F.col("w_ab").alias("w_ax"),
-                          F.col("w_ba").alias("w_xa"), F.col("deg_b").alias("deg_x"))
-    second = o.select(F.col("a").alias("a2"), F.col("b").alias("y"), F.col("w_ab").alias("w_ay"),
-                      F.col("w_ba").alias("w_ya"), F.col("deg_b").alias("deg_y"))
-    closing = o.select(F.col("a").alias("cx"), F.col("b").alias("cy"),
-                       F.col("w_ab").alias("w_xy"), F.col("w_ba").alias("w_yx"))
-    x_before_y = (F.col("deg_x") < F.col("deg_y")) | (
-        (F.col("deg_x") == F.col("deg_y")) & (F.col("x") < F.col("y")))
-    closed = (first.join(second, (F.col("a") == F.col("a2")) & x_before_y)
-                   .join(closing, (F.col("x") == F.col("cx")) & (F.col("y") == F.col("cy"))))
-    c1 = ((F.col("w_ax") > 0) & (F.col("w_xy") > 0) & (F.col("w_ya") > 0)).cast("bigint")
-    c2 = ((F.col("w_ay") > 0) & (F.col("w_yx") > 0) & (F.col("w_xa") > 0)).cast("bigint")
-    effective_p = int(p * buckets) / buckets if p < 1.0 else 1.0
-    return closed.agg((F.coalesce(F.sum(c1 + c2), F.lit(0)) / F.lit(effective_p))
-                      .cast("double").alias("triangles"))
+    o = parts.oriented.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out_deg = o.groupBy("a").agg(F.count(F.lit(1)).alias("d"))
+        wedges = out_deg.agg(F.coalesce(F.sum(F.col("d") * (F.col("d") - 1) / 2), F.lit(0.0))).first()[0]
+        if not wedges:
+            return spark.createDataFrame([(0.0,)], "triangles DOUBLE")
+        p = min(1.0, sample_wedges / float(wedges))
+        buckets = 1 << 20
+        kept_buckets = max(1, int(p * buckets))
+        keep = F.pmod(F.xxhash64("a", "b"), F.lit(buckets)) < F.lit(kept_buckets)
+        anchor = o.where(keep) if p < 1.0 else o
+        first = anchor.select("a", F.col("b").alias("x"), F.col("w_ab").alias("w_ax"),
+                              F.col("w_ba").alias("w_xa"), F.col("deg_b").alias("deg_x"))
+        second = o.select(F.col("a").alias("a2"), F.col("b").alias("y"), F.col("w_ab").alias("w_ay"),
+                          F.col("w_ba").alias("w_ya"), F.col("deg_b").alias("deg_y"))
+        closing = o.select(F.col("a").alias("cx"), F.col("b").alias("cy"),
+                           F.col("w_ab").alias("w_xy"), F.col("w_ba").alias("w_yx"))
+        x_before_y = (F.col("deg_x") < F.col("deg_y")) | (
+            (F.col("deg_x") == F.col("deg_y")) & (F.col("x") < F.col("y")))
+        closed = (first.join(second, (F.col("a") == F.col("a2")) & x_before_y)
+                       .join(closing, (F.col("x") == F.col("cx")) & (F.col("y") == F.col("cy"))))
+        c1 = ((F.col("w_ax") > 0) & (F.col("w_xy") > 0) & (F.col("w_ya") > 0)).cast("bigint")
+        c2 = ((F.col("w_ay") > 0) & (F.col("w_yx") > 0) & (F.col("w_xa") > 0)).cast("bigint")
+        found = closed.agg(F.coalesce(F.sum(c1 + c2), F.lit(0))).first()[0]
+        effective_p = kept_buckets / buckets if p < 1.0 else 1.0
+        return spark.createDataFrame([(float(found) / effective_p,)], "triangles DOUBLE")
+    finally:
+        o.unpersist()
