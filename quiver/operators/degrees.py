@@ -94,3 +94,9 @@ def adjacency(edges: DataFrame, direction: str = "in", distinct: bool = True) ->
         rows = rows.dropDuplicates([key, value])
     return rows.groupBy(F.col(key).alias("id")).agg(
         F.array_sort(F.collect_list(value)).alias("neighbors"))
+
+
+def top_two_hop_accounts(edges: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` accounts with the most two-hop paths through them; ties to the smaller id."""
+    per_account = two_hop_paths_per_account(edges)
+    return per_account.orderBy(F.col("paths").desc(), F.col("id").asc()).limit(k)

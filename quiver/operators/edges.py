@@ -69,3 +69,28 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
              .agg(F.max(F.col("src") < F.col("dst")).alias("fwd"),
                   F.max(F.col("src") > F.col("dst")).alias("bwd")))
     return pairs.where(F.col("fwd") & F.col("bwd")).select("a", "b")
+
+
+def reciprocity(edges: DataFrame) -> DataFrame:
+    """``(id, follows, followed_back)`` for every account that follows someone else.
+
+    ``follows`` counts the distinct other accounts it follows and
+    ``followed_back`` how many of them follow it too.  Each edge is keyed by
+    its unordered pair, so both directions meet in one aggregation and no
+    self-join over a hub's edges is needed; per-account totals are then a
+    partial-aggregated sum.
+    """
+    lo = F.least("src", "dst")
+    hi = F.greatest("src", "dst")
+    pairs = (edges.where(F.col("src") != F.col("dst"))
+             .groupBy(lo.alias("lo"), hi.alias("hi"))
+             .agg(F.max(F.col("src") < F.col("dst")).alias("fwd"),
+                  F.max(F.col("src") > F.col("dst")).alias("bwd")))
+    both = F.col("fwd") & F.col("bwd")
+    sides = pairs.select(F.inline(F.array(
+        F.struct(F.col("lo").alias("id"), F.col("fwd").alias("out"), both.alias("mutual")),
+        F.struct(F.col("hi").alias("id"), F.col("bwd").alias("out"), both.alias("mutual")))))
+    return (sides.where(F.col("out"))
+                 .groupBy("id")
+                 .agg(F.count(F.lit(1)).alias("follows"),
+                      F.count(F.when(F.col("mutual"), 1)).alias("followed_back")))

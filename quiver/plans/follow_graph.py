@@ -294,3 +294,22 @@ def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
 def pagerank_follows(spark: SparkSession, folder: str) -> DataFrame:
     """Ten PageRank steps (jump 0.15) over the follow graph, follower -> followed, no sink."""
     return pr.pagerank(_edges(spark, folder), alpha=0.15, iterations=10, sink_id=None)
+
+
+RECIPROCITY_PER_ACCOUNT_SQL = EDGES_CTE + """, d as (select distinct src, dst from e where src <> dst)
+select x.src as id, count(*) as follows, count(y.src) as followed_back
+from d x left join d y on y.src = x.dst and y.dst = x.src group by x.src"""
+
+
+def reciprocity_per_account(spark: SparkSession, folder: str) -> DataFrame:
+    """For every account: distinct accounts it follows and how many follow it back."""
+    return edge_ops.reciprocity(_edges(spark, folder))
+
+
+TWO_HOP_TOP_ACCOUNTS_SQL = _IN_OUT + """select id, (i.c * o.c)::bigint as paths from i join o using (id)
+order by paths desc, id limit 100"""
+
+
+def two_hop_top_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 accounts with the most two-hop paths through them."""
+    return deg.top_two_hop_accounts(_edges(spark, folder), k=100)

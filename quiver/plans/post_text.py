@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quiver.functions.tokens import last_field, text_lines
 
 from quiver.operators import text
 from quiver.sources.tables import posts
@@ -35,3 +38,19 @@ def post_line_values(spark: SparkSession, folder: str) -> DataFrame:
 def last_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many post lines end in each token (space separator)."""
     return text.last_token_counts(post_line_values(spark, folder), " ")
+
+
+LAST_TOKEN_COUNTS_BY_LANG_SQL = """with l as (select lang, unnest(string_split(body, chr(10))) as value from posts),
+t as (select lang, case when value = '' then ''
+                  when regexp_replace(value, ' +$', '') = '' then null
+                  else list_last(string_split(regexp_replace(value, ' +$', ''), ' ')) end as token from l)
+select lang, token, count(*) as n from t where token is not null group by lang, token"""
+
+
+def last_token_counts_by_lang(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-ending token counts per declared post language (null when undeclared)."""
+    lines = posts(spark, folder).select(
+        "lang", F.explode(text_lines(F.col("body"))).alias("value"))
+    tokens = lines.select("lang", last_field(F.col("value"), " ").alias("token")).where(
+        F.col("token").isNotNull())
+    return tokens.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("n"))

@@ -164,3 +164,15 @@ def test_top_followed_ties(spark):
     e = [(1, 5), (2, 5), (1, 4), (2, 4), (3, 9)]
     got = [tuple(r) for r in degrees.top_followed_accounts(edges_df(spark, e), k=2).collect()]
     assert got == [(4, 2), (5, 2)]
+
+
+def test_reciprocity(spark):
+    e = [(1, 2), (2, 1), (2, 1), (1, 3), (1, 1), (3, 4), (4, 3), (5, 1)]
+    got = {r.id: (r.follows, r.followed_back) for r in edge_ops.reciprocity(edges_df(spark, e)).collect()}
+    assert got == {1: (2, 1), 2: (1, 1), 3: (1, 1), 4: (1, 1), 5: (1, 0)}
+
+
+def test_top_two_hop_accounts(spark):
+    e = [(1, 2), (2, 3), (4, 2), (2, 5), (3, 1)]
+    got = [tuple(r) for r in degrees.top_two_hop_accounts(edges_df(spark, e), k=2).collect()]
+    assert got == [(2, 4), (1, 1)]
