@@ -48,31 +48,50 @@ def hot_key_rows(stats: DataFrame, key: str, count_col: str, min_rows: int,
             .collect())
 
 
-def attach_by_key(big: DataFrame, table: DataFrame, big_key: str, table_key: str,
+def attach_by_key(big: DataFrame, table: DataFrame, big_key, table_key,
                   hot_rows: list, how: str = "inner") -> DataFrame:
     """Join one-row-per-key ``table`` onto ``big`` with hot keys broadcast.
 
+    ``big_key`` and ``table_key`` are a column name or a list of names.
     ``hot_rows`` are rows of ``table`` (same schema) for the keys that are hot
     in ``big``.  ``how`` is ``inner`` or ``left``.  The columns of ``table``
     other than its key are appended to ``big``.
     """
-    extra = [c for c in table.columns if c != table_key]
+    big_keys = [big_key] if isinstance(big_key, str) else list(big_key)
+    table_keys = [table_key] if isinstance(table_key, str) else list(table_key)
+    extra = [c for c in table.columns if c not in table_keys]
+
+    def equal(left, right_cols):
+        cond = None
+        for lk, rc in zip(big_keys, right_cols):
+            term = left[lk] == rc
+            cond = term if cond is None else cond & term
+        return cond
+
     if not hot_rows:
-        joined = big.join(table, big[big_key] == table[table_key], how)
+        joined = big.join(table, equal(big, [table[k] for k in table_keys]), how)
         return joined.select(*[big[c] for c in big.columns], *[table[c] for c in extra])
     spark = big.sparkSession
     hot = spark.createDataFrame(hot_rows, table.schema)
-    hot_named = hot.select(F.col(table_key).alias("_hot_key"),
+    hot_names = [f"_hot_key{i}" for i in range(len(table_keys))]
+    hot_named = hot.select(*[F.col(k).alias(n) for k, n in zip(table_keys, hot_names)],
                            *[F.col(c).alias(f"_hot_{c}") for c in extra])
-    tagged = big.join(F.broadcast(hot_named), big[big_key] == F.col("_hot_key"), "left")
-    hot_part = tagged.where(F.col("_hot_key").isNotNull()).select(
+    tagged = big.join(F.broadcast(hot_named), equal(big, [F.col(n) for n in hot_names]), "left")
+    hit = F.col(hot_names[0]).isNotNull()
+    hot_part = tagged.where(hit).select(
         *[tagged[c] for c in big.columns], *[F.col(f"_hot_{c}").alias(c) for c in extra])
-    cold = tagged.where(F.col("_hot_key").isNull()).select(*[tagged[c] for c in big.columns])
-    cold_part = cold.join(table, cold[big_key] == table[table_key], how).select(
+    cold = tagged.where(~hit).select(*[tagged[c] for c in big.columns])
+    cold_part = cold.join(table, equal(cold, [table[k] for k in table_keys]), how).select(
         *[cold[c] for c in big.columns], *[table[c] for c in extra])
     return hot_part.unionByName(cold_part)
 
 
+def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
+    """All rows of ``df`` when there are at most ``max_rows``, else None."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
 def salted_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str,
                 hot: list, row_basis: list[str]) -> DataFrame:
     """Inner join where hot keys of ``big`` are spread over several tasks.

@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.paths import DEFAULT_MAX_BROADCAST_ROWS, broadcast_fits
-from quiver.operators.skew import DEFAULT_HOT_ROWS, attach_by_key, expand_multiplicity, hot_key_rows
+from quiver.operators.skew import (DEFAULT_HOT_ROWS, DEFAULT_MAX_HOT_KEYS, attach_by_key, bounded_rows,
+                                   expand_multiplicity, hot_key_rows)
 
 
 @dataclass
@@ -109,7 +110,7 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
     x_before_y = (F.col("deg_x") < F.col("deg_y")) | (
         (F.col("deg_x") == F.col("deg_y")) & (F.col("x") < F.col("y")))
     wedges = first.join(second, (F.col("a") == F.col("a2")) & x_before_y)
-    closed = wedges.join(closing, (F.col("x") == F.col("cx")) & (F.col("y") == F.col("cy")))
+    closed = _close_wedges(wedges, closing, [r["id"] for r in hot], replicate)
 
     both = F.inline(F.array(
         F.struct(F.col("a").alias("v1"), F.col("x").alias("v2"), F.col("y").alias("v3"),
@@ -121,6 +122,24 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
     return TriangleParts(oriented=oriented, loops=loops, cycles=cycles)
 
 
+def _close_wedges(wedges: DataFrame, closing: DataFrame, hot_ids: list, replicated: bool) -> DataFrame:
+    """Join wedges ``(x, y)`` to the pair ``{x, y}`` that closes them.
+
+    Two hubs can share a great many lower-ordered neighbours, so one pair key
+    may carry a large share of all wedges.  Such keys only arise between two
+    hot vertices; those pairs (a bounded, size-checked set) are broadcast with
+    their values and only the other wedges take the shuffle join.
+    """
+    hot_pairs = None
+    if hot_ids and not replicated:
+        hot_pairs = bounded_rows(
+            closing.where(F.col("cx").isin(hot_ids) & F.col("cy").isin(hot_ids)), DEFAULT_MAX_HOT_KEYS)
+    if not hot_pairs:
+        return wedges.join(closing, (F.col("x") == F.col("cx")) & (F.col("y") == F.col("cy")))
+    attached = attach_by_key(wedges, closing, ["x", "y"], ["cx", "cy"], [tuple(r) for r in hot_pairs])
+    return attached.withColumn("cx", F.col("x")).withColumn("cy", F.col("y"))
+
+
 def _totals(parts: TriangleParts) -> DataFrame:
     """One row ``(t_walk, t_support, t_clean, s2, s_mutual_support, s1, s_loop_support)``.
 
