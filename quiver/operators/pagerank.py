@@ -210,7 +210,11 @@ def step(graph: RankGraph, ranks: DataFrame, alpha: float, checkpoint: bool = Tr
     """
     frame = _step_frame(graph, ranks)
     if checkpoint:
-        frame = frame.checkpoint()
+        # persisted first so that writing the checkpoint reads the computed
+        # rows instead of running the step a second time
+        computed = frame.persist(StorageLevel.MEMORY_AND_DISK)
+        frame = computed.checkpoint()
+        computed.unpersist()
     d = frame.agg(F.sum(F.col("rank") * F.col("leak"))).first()[0] or 0.0
     n = max(graph.n, 1)
     new_rank = F.lit(alpha / n) + F.lit(1.0 - alpha) * (F.col("mass") + F.lit(d / n))

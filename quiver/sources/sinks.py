@@ -1,8 +1,8 @@
 """Text sinks: delimited lines, ``(key,value)`` tuples and single-file CSV.
 
-All writers produce headerless text.  ``single_file`` coalesces to one task
-only at the very end, after all heavy work is done, and only when a caller
-needs exactly one output file.
+All writers produce headerless text.  ``single_file`` moves the finished rows
+to one task with ``repartition(1)``, a shuffle boundary, so the work before it
+keeps its parallelism; it is meant for outputs that must be exactly one file.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool
     """
     out = df
     if single_file:
-        out = out.coalesce(1)
+        out = out.repartition(1)
     if sort_by is not None:
         out = out.sortWithinPartitions(F.col(sort_by).cast("string"))
     line = F.concat_ws(sep, *_as_text(df)).alias("value")
@@ -49,7 +49,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
     Values are written as they stand (no trimming); empty values and values
     holding a quote, CR or LF are quoted with inner quotes doubled.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (out.write.mode(mode)
         .option("header", "false")
         .option("quote", '"').option("escape", '"')
