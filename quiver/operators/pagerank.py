@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from quiver.operators.skew import (DEFAULT_HOT_ROWS, attach_by_key, default_max_salts,
                                    expand_multiplicity, hot_key_rows, salt_plan)
 from quiver.session import shared_root
+from quiver.sources.sinks import write_delimited
+from quiver.sources.snapshots import step_folder
 
 
 @dataclass
@@ -238,11 +240,24 @@ def run(graph: RankGraph, ranks: DataFrame, alpha: float = 0.15, iterations: int
 
 def pagerank(links: DataFrame, alpha: float = 0.15, iterations: int = 10,
              sink_id: int | None = None, initial: DataFrame | None = None,
-             extra_vertices: DataFrame | None = None, on_step=None) -> DataFrame:
-    """PageRank ``(id, rank)`` of a link bag, from uniform ranks or ``initial``."""
+             extra_vertices: DataFrame | None = None, on_step=None,
+             snapshot_dir: str | None = None) -> DataFrame:
+    """PageRank ``(id, rank)`` of a link bag, from uniform ranks or ``initial``.
+
+    With ``snapshot_dir`` every step's ranks are also written as headerless
+    ``id,rank`` text in folder ``<step>`` of it, the format
+    :func:`quiver.sources.text.read_ranks` reads back, so a stopped run can be
+    resumed from its last committed step.
+    """
     graph = prepare(links, extra_vertices=extra_vertices, sink_id=sink_id)
     start = uniform_ranks(graph) if initial is None else ranks_from(graph, initial)
-    return run(graph, start, alpha=alpha, iterations=iterations, on_step=on_step)
+    callback = on_step
+    if snapshot_dir is not None:
+        def callback(i, ranks):
+            write_delimited(ranks, step_folder(links.sparkSession, snapshot_dir, i))
+            if on_step is not None:
+                on_step(i, ranks)
+    return run(graph, start, alpha=alpha, iterations=iterations, on_step=callback)
 
 
 def rank_contributions(links: DataFrame, ranks: DataFrame, sink_id: int | None = None,

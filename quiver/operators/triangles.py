@@ -167,7 +167,7 @@ def _totals(parts: TriangleParts) -> DataFrame:
 
 
 def triangle_count(edges: DataFrame, semantics: str = "walks", strategy: str = "shuffle",
-                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                   hot_rows: int = DEFAULT_HOT_ROWS, max_id: int | None = None) -> DataFrame:
     """One row ``(triangles BIGINT)`` under the chosen semantics.
 
     * ``walks``: closed three-walks ``a->b->c->a`` counted with the
@@ -179,8 +179,11 @@ def triangle_count(edges: DataFrame, semantics: str = "walks", strategy: str = "
       repeated edges and self-loops, each cycle once.
 
     ``strategy`` is ``"shuffle"`` or ``"broadcast"`` (see :func:`triangle_parts`);
-    both give the same number.
+    both give the same number.  ``max_id`` first keeps only edges whose both
+    ends are below it.
     """
+    if max_id is not None:
+        edges = edges.where((F.col("src") < F.lit(max_id)) & (F.col("dst") < F.lit(max_id)))
     parts = triangle_parts(edges, strategy=strategy, hot_rows=hot_rows)
     t = _totals(parts)
     if semantics == "walks":

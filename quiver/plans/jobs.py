@@ -230,11 +230,11 @@ def pagerank_snapshots(spark: SparkSession, folder: str, snapshot_dir: str, firs
     """Run PageRank steps ``first_step..iterations`` writing each step's ranks.
 
     Step ``i`` is written as headerless ``id,rank`` CSV in folder ``i`` of
-    ``snapshot_dir`` (see :func:`quiver.plans.snapshots.step_folder` for a
+    ``snapshot_dir`` (see :func:`quiver.sources.snapshots.step_folder` for a
     step whose folder was left incomplete by a stopped run).  ``start`` is the
     vector before ``first_step``; by default the stored ``start_ranks``.
     """
-    from quiver.plans.snapshots import step_folder
+    from quiver.sources.snapshots import step_folder
 
     graph = link_graph(spark, folder, with_stored=True)
     stored = start if start is not None else start_ranks(spark, folder)
@@ -250,7 +250,7 @@ def pagerank_snapshot_job(spark: SparkSession, folder: str, snapshot_dir: str |
 
     Returns the final ranks read back from the last snapshot.
     """
-    from quiver.plans.snapshots import read_snapshot
+    from quiver.sources.snapshots import read_snapshot
 
     snapshot_dir = _out(spark, snapshot_dir, "pagerank-snapshots")
     pagerank_snapshots(spark, folder, snapshot_dir)
@@ -263,7 +263,7 @@ def pagerank_resume(spark: SparkSession, folder: str, snapshot_dir: str) -> Data
     Complete steps are found by their commit marker; an incomplete step is
     ignored and written again.  Returns the ranks after step ten.
     """
-    from quiver.plans.snapshots import last_complete_step, read_snapshot
+    from quiver.sources.snapshots import last_complete_step, read_snapshot
 
     done = last_complete_step(spark, snapshot_dir, ITERATIONS)
     if done < ITERATIONS:

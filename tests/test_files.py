@@ -9,7 +9,8 @@ import pytest
 from conftest import edges_df
 
 from quiver.operators import pagerank as pr
-from quiver.plans import jobs, snapshots
+from quiver.plans import jobs
+from quiver.sources import snapshots
 from quiver.sources import sinks
 from quiver.sources.text import read_edges, read_lines, read_ranks
 

@@ -105,3 +105,12 @@ def test_ranks_sum_to_one_each_step(spark):
     pr.pagerank(edges_df(spark, WEB + [(6, 0), (0, 2)]), alpha=0.15, iterations=4, sink_id=0,
                 on_step=lambda i, r: totals.append(r.agg({"rank": "sum"}).first()[0]))
     assert all(math.isclose(t, 1.0, rel_tol=1e-12) for t in totals) and len(totals) == 4
+
+
+def test_snapshot_dir_writes_every_step(spark, scratch):
+    from quiver.sources.snapshots import last_complete_step, read_snapshot
+
+    ranks = _ranks(pr.pagerank(edges_df(spark, WEB), iterations=3, snapshot_dir=f"{scratch}/snaps"))
+    assert last_complete_step(spark, f"{scratch}/snaps", 3) == 3
+    stored = _ranks(read_snapshot(spark, f"{scratch}/snaps", 3))
+    assert stored == ranks

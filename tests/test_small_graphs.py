@@ -176,3 +176,8 @@ def test_top_two_hop_accounts(spark):
     e = [(1, 2), (2, 3), (4, 2), (2, 5), (3, 1)]
     got = [tuple(r) for r in degrees.top_two_hop_accounts(edges_df(spark, e), k=2).collect()]
     assert got == [(2, 4), (1, 1)]
+
+
+def test_triangle_count_max_id(spark):
+    df = edges_df(spark, GRAPHS["social"])
+    assert triangles.triangle_count(df, max_id=20000).first().triangles == 2
