@@ -96,21 +96,8 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
         pick("deg_lo", "deg_hi").alias("deg_a"), pick("deg_hi", "deg_lo").alias("deg_b"),
         pick("wl_lo", "wl_hi").alias("wl_a"), pick("wl_hi", "wl_lo").alias("wl_b"))
 
-    first = oriented.select("a", F.col("b").alias("x"), F.col("w_ab").alias("w_ax"),
-                            F.col("w_ba").alias("w_xa"), F.col("deg_b").alias("deg_x"))
-    second = oriented.select(F.col("a").alias("a2"), F.col("b").alias("y"),
-                             F.col("w_ab").alias("w_ay"), F.col("w_ba").alias("w_ya"),
-                             F.col("deg_b").alias("deg_y"))
-    closing = oriented.select(F.col("a").alias("cx"), F.col("b").alias("cy"),
-                              F.col("w_ab").alias("w_xy"), F.col("w_ba").alias("w_yx"))
     replicate = strategy == "broadcast" and broadcast_fits(oriented, max_broadcast_rows)
-    if replicate:
-        second, closing = F.broadcast(second), F.broadcast(closing)
-
-    x_before_y = (F.col("deg_x") < F.col("deg_y")) | (
-        (F.col("deg_x") == F.col("deg_y")) & (F.col("x") < F.col("y")))
-    wedges = first.join(second, (F.col("a") == F.col("a2")) & x_before_y)
-    closed = _close_wedges(wedges, closing, [r["id"] for r in hot], replicate)
+    closed = close_wedges(oriented, oriented, [r["id"] for r in hot], replicate)
 
     both = F.inline(F.array(
         F.struct(F.col("a").alias("v1"), F.col("x").alias("v2"), F.col("y").alias("v3"),
@@ -122,6 +109,32 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
     return TriangleParts(oriented=oriented, loops=loops, cycles=cycles)
 
 
+def close_wedges(anchors: DataFrame, oriented: DataFrame, hot_ids: list,
+                 replicate: bool = False) -> DataFrame:
+    """Closed wedges ``a -> {x, y}`` with the direction counts of their three pairs.
+
+    ``anchors`` are oriented pairs ``a -> x`` (all of them, or a sample) and
+    ``oriented`` the full oriented table.  Each anchor is paired with every
+    later-ordered neighbour ``y`` of ``a`` (the wedge join, bounded by the
+    degree order) and kept when the pair ``{x, y}`` exists (the closing join,
+    see :func:`_close_wedges`).  With ``replicate`` both joins broadcast their
+    right side.
+    """
+    first = anchors.select("a", F.col("b").alias("x"), F.col("w_ab").alias("w_ax"),
+                           F.col("w_ba").alias("w_xa"), F.col("deg_b").alias("deg_x"))
+    second = oriented.select(F.col("a").alias("a2"), F.col("b").alias("y"),
+                             F.col("w_ab").alias("w_ay"), F.col("w_ba").alias("w_ya"),
+                             F.col("deg_b").alias("deg_y"))
+    closing = oriented.select(F.col("a").alias("cx"), F.col("b").alias("cy"),
+                              F.col("w_ab").alias("w_xy"), F.col("w_ba").alias("w_yx"))
+    if replicate:
+        second, closing = F.broadcast(second), F.broadcast(closing)
+    x_before_y = (F.col("deg_x") < F.col("deg_y")) | (
+        (F.col("deg_x") == F.col("deg_y")) & (F.col("x") < F.col("y")))
+    wedges = first.join(second, (F.col("a") == F.col("a2")) & x_before_y)
+    return _close_wedges(wedges, closing, hot_ids, replicate)
+
+
 def _close_wedges(wedges: DataFrame, closing: DataFrame, hot_ids: list, replicated: bool) -> DataFrame:
     """Join wedges ``(x, y)`` to the pair ``{x, y}`` that closes them.
 
@@ -339,16 +352,7 @@ def approx_triangle_count(edges: DataFrame, sample_wedges: int = 2_000_000,
         kept_buckets = max(1, int(p * buckets))
         keep = F.pmod(F.xxhash64("a", "b"), F.lit(buckets)) < F.lit(kept_buckets)
         anchor = o.where(keep) if p < 1.0 else o
-        first = anchor.select("a", F.col("b").alias("x"), F.col("w_ab").alias("w_ax"),
-                              F.col("w_ba").alias("w_xa"), F.col("deg_b").alias("deg_x"))
-        second = o.select(F.col("a").alias("a2"), F.col("b").alias("y"), F.col("w_ab").alias("w_ay"),
-                          F.col("w_ba").alias("w_ya"), F.col("deg_b").alias("deg_y"))
-        closing = o.select(F.col("a").alias("cx"), F.col("b").alias("cy"),
-                           F.col("w_ab").alias("w_xy"), F.col("w_ba").alias("w_yx"))
-        x_before_y = (F.col("deg_x") < F.col("deg_y")) | (
-            (F.col("deg_x") == F.col("deg_y")) & (F.col("x") < F.col("y")))
-        closed = (first.join(second, (F.col("a") == F.col("a2")) & x_before_y)
-                       .join(closing, (F.col("x") == F.col("cx")) & (F.col("y") == F.col("cy"))))
+        closed = close_wedges(anchor, o, [])
         c1 = ((F.col("w_ax") > 0) & (F.col("w_xy") > 0) & (F.col("w_ya") > 0)).cast("bigint")
         c2 = ((F.col("w_ay") > 0) & (F.col("w_yx") > 0) & (F.col("w_xa") > 0)).cast("bigint")
         found = closed.agg(F.coalesce(F.sum(c1 + c2), F.lit(0))).first()[0]

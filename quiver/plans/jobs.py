@@ -16,7 +16,7 @@ from quiver.operators import pagerank as pr
 from quiver.operators import paths as path_ops
 from quiver.operators import text
 from quiver.operators import triangles as tri
-from quiver.plans.edge_lines import _FIELD, _LINE_FIELDS
+from quiver.plans.edge_lines import FIELD_AS_BIGINT_SQL, LINE_FIELDS_CTE
 from quiver.plans.link_ranking import (ALPHA, FIRST_N, ITERATIONS, REPORT_CHAIN_K, SINK, TOP_K,
                                        link_graph)
 from quiver.plans.post_text import post_line_values
@@ -174,14 +174,14 @@ def triangle_replicated_job(spark: SparkSession, folder: str) -> DataFrame:
     return tri.triangle_count(edges, semantics="set_lookup", strategy="broadcast")
 
 
-TRIANGLE_SHUFFLE_WALKS_JOB_SQL = _LINE_FIELDS + """, p as (select {first} as src, {second} as dst
+TRIANGLE_SHUFFLE_WALKS_JOB_SQL = LINE_FIELDS_CTE + """, p as (select {first} as src, {second} as dst
   from f where value <> ''),
 c as (select src, dst from p where src is not null and dst is not null and src < {cap} and dst < {cap}),
 pp as (select e1.src as a, e2.dst as z, count(*) as n from c e1 join c e2 on e1.dst = e2.src group by 1, 2),
 ec as (select src, dst, count(*) as n from c group by 1, 2)
 select (coalesce(sum(pp.n * ec.n), 0)::bigint // 3)::bigint as triangles
 from pp join ec on ec.src = pp.z and ec.dst = pp.a""".format(
-    first=_FIELD.format(f="parts[1]"), second=_FIELD.format(f="parts[2]"), cap=WALKS_CAP)
+    first=FIELD_AS_BIGINT_SQL.format(f="parts[1]"), second=FIELD_AS_BIGINT_SQL.format(f="parts[2]"), cap=WALKS_CAP)
 TRIANGLE_BROADCAST_WALKS_JOB_SQL = TRIANGLE_SHUFFLE_WALKS_JOB_SQL
 
 
