@@ -18,9 +18,6 @@ from quiver.functions.tokens import text_lines
 from quiver.operators import text
 from quiver.streaming.store import BatchLogTable
 
-FOLLOW_SCHEMA = "follower_id BIGINT, user_id BIGINT, followed_at TIMESTAMP"
-LINE_SCHEMA = "path STRING, line_no BIGINT, value STRING"
-
 
 def _edges(stream: DataFrame) -> DataFrame:
     return (stream.where(F.col("follower_id").isNotNull() & F.col("user_id").isNotNull())
