@@ -22,8 +22,9 @@ from quiver.plans.link_ranking import (ALPHA, FIRST_N, ITERATIONS, REPORT_CHAIN_
 from quiver.plans.post_text import post_line_values
 from quiver.session import fresh_folder
 from quiver.sources import sinks
+from quiver.sources.snapshots import last_complete_step, read_snapshot, step_folder
 from quiver.sources.tables import follow_edges, follow_lines, start_ranks
-from quiver.sources.text import edges_from_lines, read_lines, read_ranks
+from quiver.sources.text import edges_from_lines, read_lines
 
 # id caps of the three triangle programs
 REDUCE_SIDE_CAP = 50_000
@@ -234,8 +235,6 @@ def pagerank_snapshots(spark: SparkSession, folder: str, snapshot_dir: str, firs
     step whose folder was left incomplete by a stopped run).  ``start`` is the
     vector before ``first_step``; by default the stored ``start_ranks``.
     """
-    from quiver.sources.snapshots import step_folder
-
     graph = link_graph(spark, folder, with_stored=True)
     stored = start if start is not None else start_ranks(spark, folder)
     ranks = pr.ranks_from(graph, stored)
@@ -250,8 +249,6 @@ def pagerank_snapshot_job(spark: SparkSession, folder: str, snapshot_dir: str |
 
     Returns the final ranks read back from the last snapshot.
     """
-    from quiver.sources.snapshots import read_snapshot
-
     snapshot_dir = _out(spark, snapshot_dir, "pagerank-snapshots")
     pagerank_snapshots(spark, folder, snapshot_dir)
     return read_snapshot(spark, snapshot_dir, ITERATIONS)
@@ -263,15 +260,8 @@ def pagerank_resume(spark: SparkSession, folder: str, snapshot_dir: str) -> Data
     Complete steps are found by their commit marker; an incomplete step is
     ignored and written again.  Returns the ranks after step ten.
     """
-    from quiver.sources.snapshots import last_complete_step, read_snapshot
-
     done = last_complete_step(spark, snapshot_dir, ITERATIONS)
     if done < ITERATIONS:
         start = read_snapshot(spark, snapshot_dir, done) if done > 0 else None
         pagerank_snapshots(spark, folder, snapshot_dir, first_step=done + 1, start=start)
     return read_snapshot(spark, snapshot_dir, ITERATIONS)
-
-
-def read_ranks_job(spark: SparkSession, path: str) -> DataFrame:
-    """A stored ``id,rank`` text vector read with the fixed schema."""
-    return read_ranks(spark, path)
