@@ -45,11 +45,14 @@ class TriangleParts:
     and self-loop counts ``wl``.  ``loops``: ``(id, wl)`` for vertices with a
     self-loop.  ``cycles``: one row per directed 3-cycle on distinct vertices,
     ``(v1, v2, v3, w12, w23, w31)`` with the row count of each edge.
+    ``hot_ids``: the vertices with so many neighbours that their keys are
+    split or broadcast in joins.
     """
 
     oriented: DataFrame
     loops: DataFrame
     cycles: DataFrame
+    hot_ids: list
 
 
 def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
@@ -96,8 +99,9 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
         pick("deg_lo", "deg_hi").alias("deg_a"), pick("deg_hi", "deg_lo").alias("deg_b"),
         pick("wl_lo", "wl_hi").alias("wl_a"), pick("wl_hi", "wl_lo").alias("wl_b"))
 
+    hot_ids = [r["id"] for r in hot]
     replicate = strategy == "broadcast" and broadcast_fits(oriented, max_broadcast_rows)
-    closed = close_wedges(oriented, oriented, [r["id"] for r in hot], replicate)
+    closed = close_wedges(oriented, oriented, hot_ids, replicate)
 
     both = F.inline(F.array(
         F.struct(F.col("a").alias("v1"), F.col("x").alias("v2"), F.col("y").alias("v3"),
@@ -106,7 +110,7 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
                  F.col("w_ay").alias("w12"), F.col("w_yx").alias("w23"), F.col("w_xa").alias("w31"))))
     cycles = closed.select(both).where(
         (F.col("w12") > 0) & (F.col("w23") > 0) & (F.col("w31") > 0))
-    return TriangleParts(oriented=oriented, loops=loops, cycles=cycles)
+    return TriangleParts(oriented=oriented, loops=loops, cycles=cycles, hot_ids=hot_ids)
 
 
 def close_wedges(anchors: DataFrame, oriented: DataFrame, hot_ids: list,
@@ -352,7 +356,7 @@ def approx_triangle_count(edges: DataFrame, sample_wedges: int = 2_000_000,
         kept_buckets = max(1, int(p * buckets))
         keep = F.pmod(F.xxhash64("a", "b"), F.lit(buckets)) < F.lit(kept_buckets)
         anchor = o.where(keep) if p < 1.0 else o
-        closed = close_wedges(anchor, o, [])
+        closed = close_wedges(anchor, o, parts.hot_ids)
         c1 = ((F.col("w_ax") > 0) & (F.col("w_xy") > 0) & (F.col("w_ya") > 0)).cast("bigint")
         c2 = ((F.col("w_ay") > 0) & (F.col("w_yx") > 0) & (F.col("w_xa") > 0)).cast("bigint")
         found = closed.agg(F.coalesce(F.sum(c1 + c2), F.lit(0))).first()[0]
