@@ -181,3 +181,12 @@ def test_top_two_hop_accounts(spark):
 def test_triangle_count_max_id(spark):
     df = edges_df(spark, GRAPHS["social"])
     assert triangles.triangle_count(df, max_id=20000).first().triangles == 2
+
+
+def test_two_hop_salting_by_path_volume(spark):
+    # few followers, many followees: the path count, not the in-degree, makes the key hot
+    e = [(1, 2), (3, 2)] + [(2, 10 + i) for i in range(40)] + [(10, 2)]
+    df = edges_df(spark, e)
+    plain = sorted(tuple(r) for r in paths.weighted_two_hop(df).collect())
+    salted = sorted(tuple(r) for r in paths.weighted_two_hop(df, hot_rows=10**9, hot_output=5).collect())
+    assert salted == plain and len(plain) == 3 * 40 + 2
