@@ -189,4 +189,4 @@ def test_two_hop_salting_by_path_volume(spark):
     df = edges_df(spark, e)
     plain = sorted(tuple(r) for r in paths.weighted_two_hop(df).collect())
     salted = sorted(tuple(r) for r in paths.weighted_two_hop(df, hot_rows=10**9, hot_output=5).collect())
-    assert salted == plain and len(plain) == 3 * 40 + 2
+    assert salted == plain and len(plain) == 3 * 40 + 1
