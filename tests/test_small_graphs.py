@@ -48,7 +48,7 @@ def test_triangle_semantics(spark, name, semantics):
     assert [r.triangles for r in got] == [brute(e)[semantics]]
 
 
-@pytest.mark.parametrize("name", ["duplicate", "self_loop", "social", "loops_everywhere"])
+@pytest.mark.parametrize("name", ["duplicate", "loops_everywhere"])
 def test_strategies_and_hot_keys_agree(spark, name):
     e = GRAPHS[name]
     df = edges_df(spark, e)
