@@ -26,7 +26,13 @@ LINE_SCHEMA = "path STRING, line_no BIGINT, value STRING"
 POST_SCHEMA = "post_id BIGINT, user_id BIGINT, posted_at TIMESTAMP, lang STRING, body STRING"
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+# part files per micro-batch: large enough that a table of many files does not
+# become thousands of tiny batches, small enough to bound a batch's size
+FILES_PER_BATCH = 64
+
+
+def read_stream(spark: SparkSession, path: str, schema: str,
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A Parquet table as a stream, ``files_per_batch`` files per micro-batch.
 
     A table stored as a folder of part files is streamed as that folder.  A

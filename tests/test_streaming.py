@@ -44,13 +44,13 @@ def test_follower_counts_restart_exactly_once(spark, scratch):
     src = f"{scratch}/in"
     _follows(spark, src, [BATCH_A, BATCH_B])
     table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
-    q = streams.follower_counts_stream(read_stream(spark, src, FOLLOW_SCHEMA), table, ckpt)
+    q = streams.follower_counts_stream(read_stream(spark, src, FOLLOW_SCHEMA, files_per_batch=1), table, ckpt)
     q.awaitTermination()
     first = dict(tuple(r) for r in BatchLogTable(spark, table, ["id"]).read().collect())
     assert first == _counts(BATCH_A + BATCH_B)
     # restart from the checkpoint after more data arrived; already counted files are not re-read
     _follows(spark, src, [BATCH_C])
-    q = streams.follower_counts_stream(read_stream(spark, src, FOLLOW_SCHEMA), table, ckpt)
+    q = streams.follower_counts_stream(read_stream(spark, src, FOLLOW_SCHEMA, files_per_batch=1), table, ckpt)
     q.awaitTermination()
     final = dict(tuple(r) for r in BatchLogTable(spark, table, ["id"]).read().collect())
     assert final == _counts(BATCH_A + BATCH_B + BATCH_C)
@@ -70,7 +70,7 @@ def test_replayed_batch_is_applied_once(spark, scratch):
 def test_hourly_and_degree_streams(spark, scratch):
     src = f"{scratch}/in"
     _follows(spark, src, [BATCH_A, BATCH_B, BATCH_C])
-    q = streams.hourly_follows_stream(read_stream(spark, src, FOLLOW_SCHEMA), f"{scratch}/h", f"{scratch}/hc")
+    q = streams.hourly_follows_stream(read_stream(spark, src, FOLLOW_SCHEMA, files_per_batch=1), f"{scratch}/h", f"{scratch}/hc")
     q.awaitTermination()
     got = {(r.id, r.window_start): r.follows
            for r in BatchLogTable(spark, f"{scratch}/h", ["id", "window_start"]).read().collect()}
@@ -78,7 +78,7 @@ def test_hourly_and_degree_streams(spark, scratch):
     assert got[(11, dt.datetime(2026, 3, 2, 3))] == 1
     assert sum(got.values()) == 8
 
-    q = streams.degree_merge_stream(read_stream(spark, src, FOLLOW_SCHEMA), f"{scratch}/d", f"{scratch}/dc")
+    q = streams.degree_merge_stream(read_stream(spark, src, FOLLOW_SCHEMA, files_per_batch=1), f"{scratch}/d", f"{scratch}/dc")
     q.awaitTermination()
     degrees = {r.id: (r.in_degree, r.out_degree)
                for r in BatchLogTable(spark, f"{scratch}/d", ["id"]).read().collect()}
@@ -89,7 +89,7 @@ def test_watermark_drops_rows_far_behind(spark, scratch):
     src = f"{scratch}/in"
     late = [(8, 11, _t(1, 0))]
     _follows(spark, src, [BATCH_A, [(9, 11, _t(20, 0))], late])
-    q = streams.watermarked_hourly_follows_stream(read_stream(spark, src, FOLLOW_SCHEMA), f"{scratch}/w",
+    q = streams.watermarked_hourly_follows_stream(read_stream(spark, src, FOLLOW_SCHEMA, files_per_batch=1), f"{scratch}/w",
                                                   f"{scratch}/wc", delay="1 day")
     q.awaitTermination()
     got = {(r.id, r.window_start): r.follows
