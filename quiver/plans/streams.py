@@ -10,8 +10,8 @@ adds nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from quiver.plans.edge_lines import read_quarantine_frames
 from quiver.session import fresh_folder
 from quiver.sources.tables import table_path
 from quiver.streaming import jobs as streams
@@ -113,12 +113,3 @@ def streaming_edge_line_validation(spark: SparkSession, folder: str, work_dir: s
     bad = BatchLogTable(spark, rejected, ["path", "line_no"], mode="append").read(
         "path STRING, line_no BIGINT, value STRING, reason STRING")
     return read_quarantine_frames(ok, bad)
-
-
-def read_quarantine_frames(ok: DataFrame, bad: DataFrame) -> DataFrame:
-    """One verdict row per line from an edge frame and a quarantine frame."""
-    good = ok.select("path", "line_no", F.lit("ok").alias("status"),
-                     F.lit(None).cast("string").alias("reason"), "src", "dst")
-    rejected = bad.select("path", "line_no", F.lit("rejected").alias("status"), "reason",
-                          F.lit(None).cast("bigint").alias("src"), F.lit(None).cast("bigint").alias("dst"))
-    return good.unionByName(rejected)
