@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quiver.plans.edge_lines import read_quarantine_frames
 from quiver.session import fresh_folder
+from quiver.sources import files
 from quiver.sources.tables import table_path
 from quiver.streaming import jobs as streams
 from quiver.streaming.store import BatchLogTable
@@ -39,13 +40,11 @@ def read_stream(spark: SparkSession, path: str, schema: str,
     table stored as a single file is streamed from its parent folder with a
     file-name filter, since the streaming file source watches folders.
     """
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if fs.getFileStatus(jpath).isDirectory():
+    if files.is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
+    parent, name = files.parent_and_name(spark, path)
+    return reader.option("pathGlobFilter", name).parquet(parent)
 
 
 def _folders(spark: SparkSession, work_dir: str | None, label: str) -> tuple[str, str]:

@@ -16,32 +16,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quiver.sources import files
 from quiver.sources.text import read_ranks
 
 SUCCESS = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Spark can reach."""
-    return _exists(spark, path)
+    return files.exists(spark, path)
 
 
 def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+    return files.child_names(spark, path)
 
 
 def _complete(spark: SparkSession, folder: str) -> bool:

@@ -27,6 +27,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.sources import files
+
 SUCCESS = "_SUCCESS"
 BATCH_COL = "_batch_id"
 _BATCH_DIR = re.compile(r"^batch=(\d+)(\.retry-[0-9a-f]+)?$")
@@ -42,20 +44,11 @@ class BatchLogTable:
         self.spark, self.path, self.keys, self.mode = spark, path.rstrip("/"), list(keys), mode
 
     # ------------------------------------------------------------ file system
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
     def _exists(self, path: str) -> bool:
-        fs, jpath = self._fs(path)
-        return bool(fs.exists(jpath))
+        return files.exists(self.spark, path)
 
     def _children(self) -> list[str]:
-        fs, jpath = self._fs(self.path)
-        if not fs.exists(jpath):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
+        return files.child_names(self.spark, self.path)
 
     def _committed(self, pattern) -> dict[int, str]:
         found: dict[int, str] = {}
@@ -66,9 +59,7 @@ class BatchLogTable:
         return found
 
     def _glob(self, pattern: str) -> list[str]:
-        fs, jpath = self._fs(f"{self.path}/{pattern}")
-        found = fs.globStatus(jpath)
-        return [] if found is None else sorted(s.getPath().getName() for s in found)
+        return files.glob_names(self.spark, f"{self.path}/{pattern}")
 
     def _target(self, prefix: str, batch_id: int) -> str | None:
         """Folder to write, or None when a committed copy exists already.
