@@ -27,7 +27,10 @@ DEFAULT_HOT_OUTPUT = 20_000_000
 
 
 def broadcast_fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
+    """Whether ``df`` has at most ``max_rows`` rows; stops counting past the bound.
+
+    Meant for scans and narrow plans, where the limit ends the count early.
+    """
     return df.limit(max_rows + 1).count() <= max_rows
 
 
@@ -62,13 +65,13 @@ def weighted_two_hop(edges: DataFrame, strategy: str = "shuffle",
     """Distinct two-hop paths ``(src, mid, dst, m)`` with ``m`` = number of edge-row pairs.
 
     ``strategy="broadcast"`` replicates the second edge table to every task
-    when it has at most ``max_broadcast_rows`` distinct pairs, and falls back
-    to the shuffle join otherwise.
+    when the edges have at most ``max_broadcast_rows`` rows (which bounds the
+    distinct pairs), and falls back to the shuffle join otherwise.
     """
     w = weighted_edges(edges)
     first = w.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.col("w").alias("w1"))
     second = w.select(F.col("src").alias("b2"), F.col("dst").alias("c"), F.col("w").alias("w2"))
-    if strategy == "broadcast" and broadcast_fits(second, max_broadcast_rows):
+    if strategy == "broadcast" and broadcast_fits(edges, max_broadcast_rows):
         joined = first.join(F.broadcast(second), F.col("b") == F.col("b2"))
     else:
         hot = _hot_middles(first, second, hot_rows, hot_output, default_max_salts(edges))

@@ -61,9 +61,9 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
     """Build the oriented pairs, self-loops and directed 3-cycles of ``edges``.
 
     ``strategy="broadcast"`` replicates the oriented pair table to every task
-    for both the wedge and the closing join when it has at most
-    ``max_broadcast_rows`` rows; otherwise (or for ``"shuffle"``) both are
-    shuffle joins.
+    for both the wedge and the closing join when the edge table, an upper
+    bound of the pair table, has at most ``max_broadcast_rows`` rows;
+    otherwise (or for ``"shuffle"``) both are shuffle joins.
     """
     lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
     folded = edges.groupBy(lo.alias("lo"), hi.alias("hi")).agg(
@@ -100,7 +100,8 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
         pick("wl_lo", "wl_hi").alias("wl_a"), pick("wl_hi", "wl_lo").alias("wl_b"))
 
     hot_ids = [r["id"] for r in hot]
-    replicate = strategy == "broadcast" and broadcast_fits(oriented, max_broadcast_rows)
+    # the edge rows bound the pair rows, and counting them needs no shuffle
+    replicate = strategy == "broadcast" and broadcast_fits(edges, max_broadcast_rows)
     closed = close_wedges(oriented, oriented, hot_ids, replicate)
 
     both = F.inline(F.array(
