@@ -51,3 +51,20 @@ def test_no_cartesian_products(spark):
             assert "PythonUDF" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_pagerank_step_hash_joins_ranks_onto_cached_links(spark):
+    from quiver.operators import pagerank as pr
+
+    links = edges_df(spark, [(1, 2), (1, 3), (2, 3), (3, 1), (3, 4), (5, 3)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        graph = pr.prepare(links)
+        plan = _plan(pr.contributions(graph, pr.uniform_ranks(graph)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # the per-step part of the plan, above the cached (one-time) link plan
+    step_part = plan[:plan.index("InMemoryRelation")]
+    assert "ShuffledHashJoin" in step_part and "BuildRight" in step_part
+    assert "InMemoryTableScan" in step_part
+    assert "SortMergeJoin" not in step_part and "Exchange" not in step_part
