@@ -1,0 +1,48 @@
+"""Connected components of a large undirected graph.
+
+Alternating star contraction (Kiveris et al., SoCC 2014): every round ties the
+larger neighbours of a vertex to its smallest neighbour, until each component
+is a star around its smallest id.  Rounds grow with the logarithm of the
+component size, and no component is ever gathered in one task: minima are
+aggregated before the shuffle and the skewed joins are left to AQE.  The edges
+of each round are written to the shared checkpoint folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quiver.session import fresh_folder
+
+
+def _tie(edges: DataFrame) -> DataFrame:
+    """Tie the ends ``b`` of all edges ``(a, b)`` of a vertex ``a`` to its least neighbour."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m")).select(
+        F.col("a").alias("c"), F.least("a", "m").alias("m"))
+    return edges.join(least, F.col("a") == F.col("c")).select("a", "b", "m")
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every vertex of ``edges(a, b)`` that has a neighbour.
+
+    The component is the smallest id in it.  Loops, repeated edges and edges
+    with a null end don't matter.
+    """
+    spark = edges.sparkSession
+    folder = fresh_folder(spark, "components")
+    now, last, step = edges.select("a", "b").where("a <> b"), None, 0
+    while True:
+        both = now.union(now.select("b", "a"))
+        large = _tie(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        down = _tie(large.where("a > b"))
+        small = down.select("a", F.col("m").alias("b")).union(
+            down.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        path = f"{folder}/{step}"
+        small.distinct().write.parquet(path)
+        now = spark.read.parquet(path)
+        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == last:
+            return now.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+                now.select("b", "b").distinct())
+        last, step = state, step + 1
