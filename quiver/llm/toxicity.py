@@ -12,13 +12,16 @@ to the same score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.llm.languages import HELD_OUT, Profiles, bundles
-from quiver.llm.words import PUNCTUATED, add_columns, buffer, span_hashes, split_words
+from quiver.llm.languages import SIZE as SIZE_OF_PROFILE
+from quiver.llm.words import PUNCTUATED, add_columns, buffer, small_batches, span_hashes, split_words
 from quiver.sources.tables import read_table
 
 # labelled documents of each class to learn from, at most
@@ -36,21 +39,32 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = buffer(texts)
     words = split_words(data, offsets, lower=True, gaps=PUNCTUATED)
     stems = [span_hashes(data, words.start, np.minimum(words.start + n, words.end), lower=True) for n in STEMS]
-    return words.doc, (np.stack([words.hash, *stems], 1) >> np.uint64(40)).astype(np.int64) % BUCKETS
+    return words.doc, (np.stack([words.hash, *stems], 1) >> np.uint64(40)).astype(np.int32) % BUCKETS
+
+
+def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in arrays of bounded size."""
+    for batch in small_batches(iter([pa.record_batch([texts], ["text"])])):
+        yield batch.column(0)
+
+
+def joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of several texts in the form that :func:`features` returns."""
+    return np.repeat(np.arange(len(texts)), [len(t) for t in texts]), np.concatenate(texts)
 
 
 class TextNet:
     """Hashed embeddings, convolutions of several widths, max pooling and a logistic output."""
 
-    def __init__(self, doc: np.ndarray, words: np.ndarray, toxic: np.ndarray):
+    def __init__(self, texts: list[np.ndarray], toxic: np.ndarray):
         """Start from the log-odds of every bucket among the labelled texts."""
         rng = np.random.default_rng(5)
-        seen = np.unique(np.stack([np.repeat(doc, words.shape[1]), words.ravel()], 1), axis=0)
-        bad = toxic[seen[:, 0]] > 0
-        odds = [(np.bincount(seen[bad == kind, 1], minlength=BUCKETS) + 0.5) / ((toxic > 0) == kind).sum().clip(1)
-                for kind in (True, False)]
+        seen = np.zeros((2, BUCKETS))
+        for words, bad in zip(texts, toxic):
+            seen[int(bad), np.unique(words)] += 1
+        odds = [(seen[kind] + 0.5) / max(1, (toxic == kind).sum()) for kind in (1, 0)]
         prior = np.log(odds[0] / odds[1])
-        prior[np.bincount(seen[:, 1], minlength=BUCKETS) == 0] = 0
+        prior[seen.sum(0) == 0] = 0
         self.words = (rng.normal(0, 0.01, (BUCKETS, SIZE))).astype(np.float32)
         self.words[:, 0] = np.clip(prior, -1, None) / 4
         self.filters = [rng.normal(0, 0.05, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
@@ -118,19 +132,26 @@ class Scorer:
         texts, toxic = texts.take(pa.array(order)), toxic[order].astype(np.float32)
         names = sorted({x for x in langs if x is not None})
         known = np.array([names.index(langs[i]) if langs[i] is not None else len(names) for i in order])
-        self.profiles = Profiles(names, bundles(texts, known, len(names) + 1)[:-1]) if names else None
-        doc, words = features(texts)
-        edges = np.searchsorted(doc, np.arange(len(toxic) + 1))
+        self.profiles, at = None, 0
+        sums, words = np.zeros((len(names) + 1, SIZE_OF_PROFILE)), []
+        for part in in_parts(texts):
+            sums += bundles(part, known[at:at + len(part)], len(sums))
+            at += len(part)
+            doc, buckets = features(part)
+            words += np.split(buckets, np.searchsorted(doc, np.arange(1, len(part))))
+        if names:
+            self.profiles = Profiles(names, sums[:-1])
         learned = len(toxic) * 4 // 5
-        self.net = TextNet(doc[:edges[learned]], words[:edges[learned]], toxic[:learned])
+        self.net = TextNet(words[:learned], toxic[:learned])
         for _ in range(EPOCHS):
-            for a in range(0, learned, BATCH):
-                b = min(a + BATCH, learned)
-                self.net.learn(doc[edges[a]:edges[b]] - a, words[edges[a]:edges[b]], toxic[a:b])
-        logit = self.net.logits(doc, words, len(toxic))
+            for at in range(0, learned, BATCH):
+                self.net.learn(*joined(words[at:min(at + BATCH, learned)]), toxic[at:min(at + BATCH, learned)])
+        self.net.steps.clear()
+        logit = np.concatenate([self.net.logits(*joined(words[at:at + BATCH]), len(words[at:at + BATCH]))
+                                for at in range(0, len(words), BATCH)])
         weight = np.where(np.arange(len(toxic)) < learned, 0.2, 1.0)  # texts not learned from say more
         self.cuts = np.full(len(names) + 1, self._cut(logit, toxic, weight, 0.0))
-        lang = self.languages(texts)
+        lang = np.concatenate([self.languages(part) for part in in_parts(texts)])
         for k in range(len(names)):
             own = lang == k
             self.cuts[k] = self._cut(logit[own], toxic[own], weight[own], self.cuts[-1])
