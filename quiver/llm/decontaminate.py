@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quiver.llm.words import PUNCTUATED, add_columns, buffer, run_hashes, small_batches, split_words
 from quiver.sources.tables import read_table
@@ -156,13 +157,14 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " \
              f"item_id {items.schema['item_id'].dataType.simpleString()}, score double"
+    kind = items.schema["item_id"].dataType
     docs = docs.select("doc_id", "text")
     found = docs.sparkSession.createDataFrame([], schema)
     for block in item_blocks(items):
         block = rare_seeds(docs, block)
 
         def run(batches, block=block):
-            ids = pa.array(block["ids"])
+            ids = pa.array(block["ids"], to_arrow_type(kind))
             for batch in small_batches(batches):
                 text, item, score = find_items(batch.column(1), block)
                 pairs = pa.table({"doc_id": batch.column(0).take(pa.array(text)), "item_id": ids.take(pa.array(item)),

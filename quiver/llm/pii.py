@@ -47,7 +47,7 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
     def valid_card(s: Column) -> Column:
         return F.char_length(digits(s)).between(12, 19) & F.call_function("luhn_check", digits(s))
 
-    small = r"^0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
+    small = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
     return found.withColumn("base", F.concat(
         "email", F.filter("ip", lambda s: F.forall(F.split(s.text, r"\."), lambda part: part.rlike(small))),
         F.filter("card", valid_card),

@@ -189,7 +189,7 @@ def learn_scorer(docs: DataFrame, labels: DataFrame) -> Scorer | None:
     chosen = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(LEARN_DOCS) for kind in (0, 1)]
     chosen = chosen[0].union(chosen[1]).collect()
     ids = docs.sparkSession.createDataFrame(chosen, labels.schema)
-    found = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("id")).where("text is not null").orderBy(
+    found = docs.select("doc_id", "text", "lang").join(F.broadcast(ids), F.col("doc_id") == F.col("id")).where("text is not null").orderBy(
         "id").select("text", "toxic", "lang").toArrow()
     toxic = found["toxic"].to_numpy()
     if not len(set(toxic)) == 2:
