@@ -231,10 +231,15 @@ def run(graph: RankGraph, ranks: DataFrame, alpha: float = 0.15, iterations: int
     step's ``(id, rank)``, e.g. to write a snapshot or record the total.
     """
     current = _with_leak(graph, ranks)
-    for i in range(1, iterations + 1):
-        current = step(graph, current, alpha)
-        if on_step is not None:
-            on_step(i, current.select("id", "rank"))
+    try:
+        for i in range(1, iterations + 1):
+            current = step(graph, current, alpha)
+            if on_step is not None:
+                on_step(i, current.select("id", "rank"))
+    finally:
+        # the ranks are checkpointed; kept links would be used again by a later
+        # run over the same path, though its files may have changed
+        graph.links.unpersist()
     return current.select("id", "rank")
 
 

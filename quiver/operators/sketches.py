@@ -3,7 +3,6 @@
 Both use Spark's built-in mergeable sketches, which run as partial
 aggregates: every task summarises its rows and only the sketches are
 shuffled, so a hub with millions of followers costs a fixed-size buffer.
-Where an exact answer is as cheap as a sketch (small groups) it is used.
 """
 
 from __future__ import annotations
@@ -11,43 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiver.operators.degrees import distinct_follower_counts, follower_counts
-from quiver.operators.skew import hot_key_rows
+from quiver.operators.degrees import follower_counts
 
-# HyperLogLog++ relative standard deviation: 2% keeps 95% of estimates
-# within 5% (2.5 sigma) in a 4096-register buffer
-DISTINCT_RSD = 0.02
-# accounts with fewer edge rows than this are counted exactly
-EXACT_BELOW_ROWS = 10_000
+# 2**12 registers keep 95 % of the estimates for large accounts within 3 %
+DISTINCT_REGISTERS = 12
 # quantile sketch accuracy: rank error at most 1 / accuracy
 QUANTILE_ACCURACY = 10_000
 DEFAULT_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_distinct_followers(edges: DataFrame, rsd: float = DISTINCT_RSD,
-                              exact_below: int = EXACT_BELOW_ROWS) -> DataFrame:
-    """``(id, followers)``: distinct followers per followed account, estimated for hubs.
+def approx_distinct_followers(edges: DataFrame, registers: int = DISTINCT_REGISTERS) -> DataFrame:
+    """``(id, followers)``: estimated distinct followers per followed account.
 
-    Accounts with fewer than ``exact_below`` edge rows are counted exactly by
-    de-duplicating ``(follower, account)`` pairs, which a shuffle on the pair
-    spreads evenly.  Hub accounts (a bounded list, found by a partial
-    aggregate and broadcast) are summarised by HyperLogLog++ instead: every
-    task builds one fixed-size sketch per hub and only sketches are shuffled,
-    so a hub's millions of rows never meet in one task.  Repeated follows hash
-    to the same register and cannot raise an estimate.
+    Every task builds one HyperLogLog sketch per account and only sketches are
+    shuffled, so a hub's millions of rows never meet in one task.  Repeated
+    follows cannot raise an estimate.  ``registers`` is the binary logarithm of
+    a sketch's size; small accounts come out exact or nearly so.
     """
-    spark = edges.sparkSession
-    rows = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
-    hubs = [r["dst"] for r in hot_key_rows(rows, "dst", "n", exact_below)]
-    if not hubs:
-        return distinct_follower_counts(edges)
-    hub_table = F.broadcast(spark.createDataFrame([(int(h),) for h in hubs], "hub BIGINT"))
-    tagged = edges.join(hub_table, F.col("dst") == F.col("hub"), "left")
-    exact = distinct_follower_counts(tagged.where(F.col("hub").isNull()).select("src", "dst"))
-    estimated = (tagged.where(F.col("hub").isNotNull())
-                 .groupBy(F.col("dst").alias("id"))
-                 .agg(F.approx_count_distinct("src", rsd).cast("bigint").alias("followers")))
-    return exact.unionByName(estimated)
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("src", registers))
+    return edges.groupBy(F.col("dst").alias("id")).agg(sketch.alias("followers"))
 
 
 def approx_follower_quantiles(edges: DataFrame, quantiles=DEFAULT_QUANTILES,

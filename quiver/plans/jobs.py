@@ -238,9 +238,12 @@ def pagerank_snapshots(spark: SparkSession, folder: str, snapshot_dir: str, firs
     graph = link_graph(spark, folder, with_stored=True)
     stored = start if start is not None else start_ranks(spark, folder)
     ranks = pr.ranks_from(graph, stored)
-    for i in range(first_step, iterations + 1):
-        ranks = pr.step(graph, ranks, alpha)
-        sinks.write_delimited(ranks.select("id", "rank"), step_folder(spark, snapshot_dir, i))
+    try:
+        for i in range(first_step, iterations + 1):
+            ranks = pr.step(graph, ranks, alpha)
+            sinks.write_delimited(ranks.select("id", "rank"), step_folder(spark, snapshot_dir, i))
+    finally:
+        graph.links.unpersist()
     return ranks.select("id", "rank")
 
 

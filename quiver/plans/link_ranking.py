@@ -30,10 +30,10 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return start_ranks(spark, folder)
 
 
-def link_graph(spark: SparkSession, folder: str, with_stored: bool) -> pr.RankGraph:
+def link_graph(spark: SparkSession, folder: str, with_stored: bool, materialize: bool = True) -> pr.RankGraph:
     """The link graph; with ``with_stored`` the stored vector's pages are vertices too."""
     extra = _stored(spark, folder).select("id") if with_stored else None
-    return pr.prepare(_links(spark, folder), extra_vertices=extra, sink_id=SINK)
+    return pr.prepare(_links(spark, folder), extra_vertices=extra, sink_id=SINK, materialize=materialize)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -170,7 +170,7 @@ def uniform_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_start(spark: SparkSession, folder: str):
-    graph = link_graph(spark, folder, with_stored=True)
+    graph = link_graph(spark, folder, with_stored=True, materialize=False)
     return graph, pr.ranks_from(graph, _stored(spark, folder))
 
 

@@ -9,7 +9,6 @@ folder because driver and executors are one process.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,15 +73,3 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path below :func:`shared_root` for one run."""
     return shared_root(spark).rstrip("/") + f"/{label}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, or None when it is remote."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -16,7 +16,8 @@ NULL_MARK = "\x01"
 
 
 def _as_text(df: DataFrame) -> list:
-    return [F.col(c).cast("string") for c in df.columns]
+    """Every column as text; a null is an empty field, so that the later ones keep their place."""
+    return [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", single_file: bool = False,

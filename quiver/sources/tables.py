@@ -30,14 +30,6 @@ def follow_edges(spark: SparkSession, folder: str) -> DataFrame:
               .select(F.col("follower_id").alias("src"), F.col("user_id").alias("dst")))
 
 
-def timed_follow_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow edges with their time: ``(src, dst, followed_at)``; null ids dropped."""
-    df = read_table(spark, folder, "follows")
-    return (df.where(F.col("follower_id").isNotNull() & F.col("user_id").isNotNull())
-              .select(F.col("follower_id").alias("src"), F.col("user_id").alias("dst"),
-                      "followed_at"))
-
-
 def page_links(spark: SparkSession, folder: str) -> DataFrame:
     """Crawled hyperlinks ``(src, dst)``; links with a null end are dropped."""
     df = read_table(spark, folder, "page_links")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from quiver.functions.parsing import strict_long
 
 EDGE_SCHEMA = "src BIGINT, dst BIGINT"
-RANK_SCHEMA = "id BIGINT, rank DOUBLE"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,15 +43,17 @@ def read_edges(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
-    """A rank vector stored as headerless ``id,rank`` lines.
+    """A rank vector stored as headerless ``id,rank`` lines: ``(id, rank)``.
 
-    Read with the fixed schema ``id BIGINT, rank DOUBLE`` in fail-fast mode: a
-    line whose id or rank does not parse fails the read instead of becoming a
-    null.
+    A line that isn't an id and a number fails the read, whichever columns are
+    used later.  Empty lines are skipped.
     """
-    return (spark.read.schema(RANK_SCHEMA)
-            .option("mode", "FAILFAST").option("header", "false")
-            .csv(path))
+    fields = F.split("value", ",", -1)
+    number, rank = strict_long(F.get(fields, 0)), F.get(fields, 1).try_cast("double")
+    valid = (F.size(fields) == 2) & number.isNotNull() & rank.isNotNull()
+    error = F.raise_error(F.concat(F.lit("invalid rank line: "), "value")).cast("boolean")
+    lines = read_lines(spark, path).where(F.col("value") != "")
+    return lines.where(F.when(valid, F.lit(True)).otherwise(error)).select(number.alias("id"), rank.alias("rank"))
 
 
 def _regex_literal(sep: str) -> str:

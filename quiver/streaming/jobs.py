@@ -44,6 +44,12 @@ def _merging_sink(table: BatchLogTable, batch_transform, compact_every: int):
     return sink
 
 
+def utc_hour(time: str):
+    """The start of the UTC hour of a timestamp column, in any session time zone."""
+    seconds = F.unix_seconds(F.col(time))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def follower_counts_stream(follows: DataFrame, table_path: str, checkpoint: str,
                            available_now: bool = True, compact_every: int = 50):
     """Running follower counts ``(id, followers)`` merged into a table keyed by id."""
@@ -64,7 +70,7 @@ def hourly_follows_stream(follows: DataFrame, table_path: str, checkpoint: str,
     def hourly(batch: DataFrame) -> DataFrame:
         e = _edges(batch).where(F.col("followed_at").isNotNull())
         return e.groupBy(F.col("dst").alias("id"),
-                         F.date_trunc("hour", "followed_at").alias("window_start")).agg(
+                         utc_hour("followed_at").alias("window_start")).agg(
             F.count(F.lit(1)).alias("follows"))
     return _run(follows, _merging_sink(table, hourly, compact_every), checkpoint, available_now)
 
@@ -136,7 +142,7 @@ def watermarked_hourly_follows_stream(follows: DataFrame, table_path: str, check
         kept = rows if seen_time is None else rows.where(
             F.col("followed_at") >= F.lit(seen_time) - delay_interval)
         counts = kept.groupBy(F.col("dst").alias("id"),
-                              F.date_trunc("hour", "followed_at").alias("window_start")).agg(
+                              utc_hour("followed_at").alias("window_start")).agg(
             F.count(F.lit(1)).alias("follows"))
         table.write_batch(counts, batch_id)
         batch_max = rows.agg(F.max("followed_at")).first()[0]
