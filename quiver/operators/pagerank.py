@@ -31,8 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiver.operators.skew import (DEFAULT_HOT_ROWS, attach_by_key, default_max_salts,
-                                   expand_multiplicity, hot_key_rows, salt_plan)
+from quiver.operators.skew import DEFAULT_HOT_ROWS, attach_by_key, expand_multiplicity, hot_key_rows, salt_plan
 from quiver.session import shared_root
 from quiver.sources.sinks import write_delimited
 from quiver.sources.snapshots import step_folder
@@ -86,8 +85,8 @@ def prepare(links: DataFrame, extra_vertices: DataFrame | None = None,
                     .select("id", F.when(F.col("outdeg").isNull(), F.lit(1.0))
                                    .otherwise(F.col("sink_rows") / F.col("outdeg")).alias("leak")))
 
-    hot = hot_key_rows(out.select("id", "outdeg", "fanout"), "id", "fanout", hot_rows)
-    salts = salt_plan(hot, "id", "fanout", hot_rows, default_max_salts(links))
+    hot, piece = hot_key_rows(out.select("id", "outdeg", "fanout"), "fanout", hot_rows)
+    salts = salt_plan(hot, "id", "fanout", piece)
     real = pairs.where(~to_sink) if sink_id is not None else pairs
     with_deg = attach_by_key(real, out.select("id", "outdeg"), "src", "id",
                              [(r["id"], r["outdeg"]) for r in hot])
@@ -277,7 +276,7 @@ def rank_contributions(links: DataFrame, ranks: DataFrame, sink_id: int | None =
     pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = pairs.groupBy(F.col("src").alias("id")).agg(F.sum("w").alias("outdeg"),
                                                       F.count(F.lit(1)).alias("fanout"))
-    hot = hot_key_rows(out, "id", "fanout", DEFAULT_HOT_ROWS)
+    hot, _ = hot_key_rows(out, "fanout", DEFAULT_HOT_ROWS)
     rank_table = out.join(ranks.select("id", "rank"), "id", "left").select(
         "id", (F.coalesce(F.col("rank"), F.lit(0.0)) / F.col("outdeg")).alias("per_row"))
     hot_ids = [r["id"] for r in hot]

@@ -17,13 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.edges import weighted_edges
-from quiver.operators.skew import (DEFAULT_HOT_ROWS, DEFAULT_MAX_HOT_KEYS, default_max_salts,
-                                   expand_multiplicity, salted_join)
+from quiver.operators.skew import DEFAULT_HOT_OUTPUT, DEFAULT_HOT_ROWS, expand_multiplicity, grid_join, grid_plan
 
 # an edge table at most this long may be replicated to every task
 DEFAULT_MAX_BROADCAST_ROWS = 5_000_000
-# distinct paths one task may produce for a single middle vertex
-DEFAULT_HOT_OUTPUT = 20_000_000
 
 
 def broadcast_fits(df: DataFrame, max_rows: int) -> bool:
@@ -34,30 +31,6 @@ def broadcast_fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def _hot_middles(first: DataFrame, second: DataFrame, hot_rows: int, hot_output: int,
-                 max_salts: int) -> list:
-    """``(b, salts)`` for middle vertices whose paths are too many for one task.
-
-    A middle vertex ``b`` yields ``n_in * n_out`` distinct paths.  It is hot
-    when that product reaches ``hot_output`` or ``n_in`` reaches ``hot_rows``;
-    its in-edges are then spread over enough sub-keys to cut its paths into
-    ``hot_output``-sized pieces (never more sub-keys than in-edges).  The
-    list is bounded by :data:`DEFAULT_MAX_HOT_KEYS`.
-    """
-    n_in = first.groupBy("b").agg(F.count(F.lit(1)).alias("n_in"))
-    n_out = second.groupBy("b2").agg(F.count(F.lit(1)).alias("n_out"))
-    stats = (n_in.join(n_out, F.col("b") == F.col("b2"))
-                 .select("b", "n_in", (F.col("n_in") * F.col("n_out")).alias("work"))
-                 .where((F.col("work") >= hot_output) | (F.col("n_in") >= hot_rows)))
-    rows = stats.orderBy(F.col("work").desc(), "b").limit(DEFAULT_MAX_HOT_KEYS).collect()
-    plan = []
-    for r in rows:
-        by_output = math.ceil(r["work"] / hot_output)
-        by_rows = math.ceil(r["n_in"] / hot_rows)
-        plan.append((r["b"], max(2, min(r["n_in"], max(by_output, by_rows), max_salts))))
-    return plan
-
-
 def weighted_two_hop(edges: DataFrame, strategy: str = "shuffle",
                      hot_rows: int = DEFAULT_HOT_ROWS,
                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -74,8 +47,8 @@ def weighted_two_hop(edges: DataFrame, strategy: str = "shuffle",
     if strategy == "broadcast" and broadcast_fits(edges, max_broadcast_rows):
         joined = first.join(F.broadcast(second), F.col("b") == F.col("b2"))
     else:
-        hot = _hot_middles(first, second, hot_rows, hot_output, default_max_salts(edges))
-        joined = salted_join(first, second, "b", "b2", hot, row_basis=["a", "b"])
+        plan = grid_plan(first, second, "b", "b2", hot_rows, hot_output)
+        joined = grid_join(first, second, "b", "b2", plan, ["a"], ["c"])
     return joined.select(F.col("a").alias("src"), F.col("b").alias("mid"), F.col("c").alias("dst"),
                          (F.col("w1") * F.col("w2")).alias("m"))
 

@@ -5,15 +5,16 @@ may be followed by a third of the graph).  A plain shuffle join sends every
 row of such a key to one task.  Two remedies are used here:
 
 * :func:`attach_by_key` joins a one-row-per-key table (degrees, ranks) onto a
-  big table.  The few hot keys and their values are found by an aggregation,
-  collected (the list is bounded by ``max_keys``) and broadcast; only cold
-  keys go through the shuffle join, where no key is large.
-* :func:`salted_join` joins two many-rows-per-key tables.  Rows of a hot key
-  on the big side are spread over ``salts`` sub-keys by a hash of the row, and
-  the other side's rows of that key are replicated once per sub-key.
-
-Hashes, not random numbers, pick the sub-key, so a recomputed partition after
-an executor loss sends every row to the same place again.
+  big table.  The hot keys and their values are broadcast; only cold keys go
+  through the shuffle join, where no key is large.
+* :func:`grid_join` joins two many-rows-per-key tables.  The rows of a hot key
+  are cut into pieces on both sides, and every piece of one side meets every
+  piece of the other in a task of its own.
+
+A key is hot when it holds more than an average shuffle partition, so there
+are never more hot keys than partitions, however large the tables are.
+Hashes, not random numbers, pick the piece, so a recomputed partition after an
+executor loss sends every row to the same place again.
 """
 
 from __future__ import annotations
@@ -23,29 +24,26 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# a key with at least this many rows on one side is split; below it a single
-# task handles the key comfortably
+# a key with fewer rows than this is never split; one task handles it comfortably
 DEFAULT_HOT_ROWS = 200_000
-# upper bound on the number of hot keys collected and broadcast
-DEFAULT_MAX_HOT_KEYS = 10_000
+# joined rows that one task may comfortably produce for a single key
+DEFAULT_HOT_OUTPUT = 20_000_000
 
 
-def default_max_salts(df: DataFrame) -> int:
-    return max(8, 2 * df.sparkSession.sparkContext.defaultParallelism)
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_rows(stats: DataFrame, key: str, count_col: str, min_rows: int,
-                 max_keys: int = DEFAULT_MAX_HOT_KEYS) -> list:
-    """Rows of ``stats`` whose ``count_col`` is at least ``min_rows``, largest first.
+def hot_key_rows(stats: DataFrame, count_col: str, min_rows: int) -> tuple[list, int]:
+    """The hot rows of a one-row-per-key table, and the row count of one piece.
 
-    At most ``max_keys`` rows are returned, which bounds what is collected and
-    later broadcast; keys past the bound still take the ordinary join path, so
-    results stay exact.
+    A piece is an average shuffle partition, or ``min_rows`` if that is more.
+    Keys with at least one piece are hot; their number can't exceed the number
+    of partitions.
     """
-    return (stats.where(F.col(count_col) >= F.lit(min_rows))
-            .orderBy(F.col(count_col).desc(), F.col(key))
-            .limit(max_keys)
-            .collect())
+    total, largest = stats.agg(F.sum(count_col), F.max(count_col)).first()
+    piece = max(min_rows, math.ceil((total or 0) / _partitions(stats)))
+    return (stats.where(F.col(count_col) >= piece).collect() if (largest or 0) >= piece else []), piece
 
 
 def attach_by_key(big: DataFrame, table: DataFrame, big_key, table_key,
@@ -86,50 +84,74 @@ def attach_by_key(big: DataFrame, table: DataFrame, big_key, table_key,
     return hot_part.unionByName(cold_part)
 
 
-def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
-    """All rows of ``df`` when there are at most ``max_rows``, else None."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
+def _cut(n_left: int, n_right: int, rows: int, output: int) -> tuple[int, int]:
+    """Into how many pieces to cut both sides of a key.
 
+    No piece has more than ``rows`` rows and no two pieces give more than
+    ``output`` joined rows.  A side shorter than the root of ``output`` stays
+    whole if it can, since cutting it would only replicate the other one.
+    """
+    left, right = math.ceil(n_left / rows), math.ceil(n_right / rows)
+    side = max(1, math.isqrt(output))
+    if n_right <= side:
+        left = max(left, math.ceil(n_left * n_right / output))
+    elif n_left <= side:
+        right = max(right, math.ceil(n_left * n_right / output))
+    else:
+        left, right = max(left, math.ceil(n_left / side)), max(right, math.ceil(n_right / side))
+    return min(left, n_left), min(right, n_right)
+
+
+def grid_plan(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+              hot_rows: int = DEFAULT_HOT_ROWS, hot_output: int = DEFAULT_HOT_OUTPUT) -> list:
+    """``(key, left pieces, right pieces)`` of the keys too heavy for one task.
+
+    A key is heavy by its rows on either side or by the rows it joins to, each
+    measured against an average partition.
+    """
+    n_left = left.groupBy(F.col(left_key).alias("key")).agg(F.count("*").alias("n_left"))
+    n_right = right.groupBy(F.col(right_key).alias("key")).agg(F.count("*").alias("n_right"))
+    stats = n_left.join(n_right, "key").withColumn("work", F.col("n_left") * F.col("n_right"))
+    rows, work, most_rows, most_work = stats.agg(
+        F.sum(F.col("n_left") + F.col("n_right")), F.sum("work"),
+        F.max(F.greatest("n_left", "n_right")), F.max("work")).first()
+    if not work:
+        return []
+    rows = max(hot_rows, math.ceil(rows / _partitions(left)))
+    work = max(hot_output, math.ceil(work / _partitions(left)))
+    if most_rows <= rows and most_work <= work:
+        return []
+    heavy = stats.where((F.greatest("n_left", "n_right") > rows) | (F.col("work") > work)).collect()
+    return [(r["key"], *_cut(r["n_left"], r["n_right"], rows, work)) for r in heavy]
+
+
+def grid_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, plan: list,
+              left_basis: list[str], right_basis: list[str]) -> DataFrame:
+    """Inner join on ``left_key == right_key`` with the keys of ``plan`` cut into pieces.
+
+    ``plan`` comes from :func:`grid_plan`.  A row's piece is a hash of its
+    ``basis`` columns, which must tell the rows of one key apart (pre-aggregate
+    repeated rows first).  The result is that of the plain join.
+    """
+    if not plan:
+        return left.join(right, left[left_key] == right[right_key])
+    cuts = F.broadcast(left.sparkSession.createDataFrame(plan, "_key BIGINT, _lefts INT, _rights INT"))
 
-def salted_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str,
-                hot: list, row_basis: list[str]) -> DataFrame:
-    """Inner join where hot keys of ``big`` are spread over several tasks.
+    def dealt(df: DataFrame, key: str, basis: list[str], own: str, other: str, cell, name: str) -> DataFrame:
+        piece = F.pmod(F.xxhash64(*basis), F.coalesce(F.col(own), F.lit(1)))
+        cells = F.transform(F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1), lambda i: cell(piece, i))
+        return df.join(cuts, F.col(key) == F.col("_key"), "left").select(*df.columns, F.explode(cells).alias(name))
 
-    ``hot`` is a list of ``(key, salts)`` pairs.  A ``big`` row of a hot key
-    goes to sub-key ``hash(row_basis) mod salts``; ``row_basis`` must tell
-    rows of one key apart (pre-aggregate repeated rows first).  Each ``other``
-    row of a hot key is replicated to all of its sub-keys.  The result is the
-    plain inner join on ``big_key == other_key``; the helper columns are
-    dropped.
-    """
-    if not hot:
-        return big.join(other, big[big_key] == other[other_key])
-    spark = big.sparkSession
-    salts = spark.createDataFrame([(int(k), int(s)) for k, s in hot], "_sk BIGINT, _sn INT")
-    b = (big.join(F.broadcast(salts), big[big_key] == F.col("_sk"), "left")
-            .withColumn("_salt", F.when(F.col("_sn").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*[big[c] for c in row_basis]), F.col("_sn")).cast("int")))
-            .drop("_sk", "_sn"))
-    o = (other.join(F.broadcast(salts), other[other_key] == F.col("_sk"), "left")
-              .withColumn("_salt", F.explode(F.when(F.col("_sn").isNull(), F.array(F.lit(0)))
-                                             .otherwise(F.sequence(F.lit(0), F.col("_sn") - 1))))
-              .drop("_sk", "_sn"))
-    b = b.withColumnRenamed("_salt", "_bsalt")
-    o = o.withColumnRenamed("_salt", "_osalt")
-    joined = b.join(o, (b[big_key] == o[other_key]) & (F.col("_bsalt") == F.col("_osalt")))
-    return joined.drop("_bsalt", "_osalt")
-
-
-def salt_plan(stats_rows: list, key: str, count_col: str, rows_per_task: int,
-              max_salts: int) -> list:
-    """``(key, salts)`` pairs for hot-key rows: one sub-key per ``rows_per_task`` rows."""
-    plan = []
-    for row in stats_rows:
-        n = int(row[count_col])
-        salts = min(max_salts, max(2, math.ceil(n / rows_per_task)))
-        plan.append((row[key], salts))
-    return plan
+    rights = F.coalesce(F.col("_rights"), F.lit(1))
+    a = dealt(left, left_key, left_basis, "_lefts", "_rights", lambda mine, i: mine * rights + i, "_left_cell")
+    b = dealt(right, right_key, right_basis, "_rights", "_lefts", lambda mine, i: i * rights + mine, "_right_cell")
+    return a.join(b, (F.col(left_key) == F.col(right_key)) & (F.col("_left_cell") == F.col("_right_cell"))
+                  ).drop("_left_cell", "_right_cell")
+
+
+def salt_plan(hot: list, key: str, count_col: str, piece: int) -> list:
+    """``(key, salts)`` for the rows of :func:`hot_key_rows`: one sub-key per piece."""
+    return [(row[key], max(2, math.ceil(row[count_col] / piece))) for row in hot]
 
 
 def expand_multiplicity(df: DataFrame, weight: str, chunk: int = 4096) -> DataFrame:

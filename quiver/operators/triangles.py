@@ -26,13 +26,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiver.operators.paths import DEFAULT_MAX_BROADCAST_ROWS, broadcast_fits
-from quiver.operators.skew import (DEFAULT_HOT_ROWS, DEFAULT_MAX_HOT_KEYS, attach_by_key, bounded_rows,
-                                   expand_multiplicity, hot_key_rows)
+from quiver.operators.paths import DEFAULT_MAX_BROADCAST_ROWS
+from quiver.operators.skew import DEFAULT_HOT_ROWS, attach_by_key, expand_multiplicity, hot_key_rows
+from quiver.session import written
 
 
 @dataclass
@@ -45,14 +44,14 @@ class TriangleParts:
     and self-loop counts ``wl``.  ``loops``: ``(id, wl)`` for vertices with a
     self-loop.  ``cycles``: one row per directed 3-cycle on distinct vertices,
     ``(v1, v2, v3, w12, w23, w31)`` with the row count of each edge.
-    ``hot_ids``: the vertices with so many neighbours that their keys are
-    split or broadcast in joins.
+    ``closed``: one row per triangle whatever the direction of its edges (see
+    :func:`close_wedges`).
     """
 
     oriented: DataFrame
     loops: DataFrame
     cycles: DataFrame
-    hot_ids: list
+    closed: DataFrame
 
 
 def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
@@ -60,16 +59,19 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
                    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> TriangleParts:
     """Build the oriented pairs, self-loops and directed 3-cycles of ``edges``.
 
+    The edges are read once: the folded pairs and the oriented pairs are each
+    written to the shared folder, and everything else is built from those.
+
     ``strategy="broadcast"`` replicates the oriented pair table to every task
-    for both the wedge and the closing join when the edge table, an upper
-    bound of the pair table, has at most ``max_broadcast_rows`` rows;
-    otherwise (or for ``"shuffle"``) both are shuffle joins.
+    for both the wedge and the closing join when it has at most
+    ``max_broadcast_rows`` rows; otherwise (or for ``"shuffle"``) both are
+    shuffle joins.
     """
     lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
-    folded = edges.groupBy(lo.alias("lo"), hi.alias("hi")).agg(
+    folded = written(edges.groupBy(lo.alias("lo"), hi.alias("hi")).agg(
         F.count(F.when(F.col("src") < F.col("dst"), 1)).alias("w_lh"),
         F.count(F.when(F.col("src") > F.col("dst"), 1)).alias("w_hl"),
-        F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("wl"))
+        F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("wl")), "pairs")
     pairs = folded.where(F.col("lo") < F.col("hi")).select("lo", "hi", "w_lh", "w_hl")
     loops = folded.where(F.col("lo") == F.col("hi")).select(F.col("lo").alias("id"), "wl")
 
@@ -77,7 +79,7 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
     deg = ends.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
     vert = (deg.join(loops, "id", "left")
                .select("id", "deg", F.coalesce(F.col("wl"), F.lit(0)).cast("bigint").alias("wl")))
-    hot = hot_key_rows(vert, "id", "deg", hot_rows)
+    hot, _ = hot_key_rows(vert, "deg", hot_rows)
 
     v_lo = vert.select(F.col("id").alias("lo_id"), F.col("deg").alias("deg_lo"),
                        F.col("wl").alias("wl_lo"))
@@ -93,16 +95,14 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
     def pick(if_lo, if_hi):
         return F.when(lo_first, F.col(if_lo)).otherwise(F.col(if_hi))
 
-    oriented = with_both.select(
+    oriented = written(with_both.select(
         pick("lo", "hi").alias("a"), pick("hi", "lo").alias("b"),
         pick("w_lh", "w_hl").alias("w_ab"), pick("w_hl", "w_lh").alias("w_ba"),
         pick("deg_lo", "deg_hi").alias("deg_a"), pick("deg_hi", "deg_lo").alias("deg_b"),
-        pick("wl_lo", "wl_hi").alias("wl_a"), pick("wl_hi", "wl_lo").alias("wl_b"))
+        pick("wl_lo", "wl_hi").alias("wl_a"), pick("wl_hi", "wl_lo").alias("wl_b")), "oriented")
 
-    hot_ids = [r["id"] for r in hot]
-    # the edge rows bound the pair rows, and counting them needs no shuffle
-    replicate = strategy == "broadcast" and broadcast_fits(edges, max_broadcast_rows)
-    closed = close_wedges(oriented, oriented, hot_ids, replicate)
+    replicate = strategy == "broadcast" and oriented.count() <= max_broadcast_rows
+    closed = close_wedges(oriented, oriented, hot_rows, replicate)
 
     both = F.inline(F.array(
         F.struct(F.col("a").alias("v1"), F.col("x").alias("v2"), F.col("y").alias("v3"),
@@ -111,51 +111,44 @@ def triangle_parts(edges: DataFrame, strategy: str = "shuffle",
                  F.col("w_ay").alias("w12"), F.col("w_yx").alias("w23"), F.col("w_xa").alias("w31"))))
     cycles = closed.select(both).where(
         (F.col("w12") > 0) & (F.col("w23") > 0) & (F.col("w31") > 0))
-    return TriangleParts(oriented=oriented, loops=loops, cycles=cycles, hot_ids=hot_ids)
+    return TriangleParts(oriented=oriented, loops=loops, cycles=cycles, closed=closed)
 
 
-def close_wedges(anchors: DataFrame, oriented: DataFrame, hot_ids: list,
+def close_wedges(anchors: DataFrame, oriented: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
                  replicate: bool = False) -> DataFrame:
     """Closed wedges ``a -> {x, y}`` with the direction counts of their three pairs.
 
     ``anchors`` are oriented pairs ``a -> x`` (all of them, or a sample) and
     ``oriented`` the full oriented table.  Each anchor is paired with every
     later-ordered neighbour ``y`` of ``a`` (the wedge join, bounded by the
-    degree order) and kept when the pair ``{x, y}`` exists (the closing join,
-    see :func:`_close_wedges`).  With ``replicate`` both joins broadcast their
-    right side.
+    degree order) and kept when the pair ``{x, y}`` exists (the closing join).
+    With ``replicate`` both joins broadcast their right side.
+
+    Two hubs can share a great many neighbours, so one pair may close a large
+    share of all wedges.  It can't close more than the smaller of its two
+    degrees; that many wedges are dealt to pieces of ``hot_rows`` by a hash of
+    ``a``, and the pair is repeated for each piece.
     """
+    def pieces(one: str, two: str):
+        return F.ceil(F.least(one, two) / F.lit(hot_rows)).cast("int")
+
     first = anchors.select("a", F.col("b").alias("x"), F.col("w_ab").alias("w_ax"),
                            F.col("w_ba").alias("w_xa"), F.col("deg_b").alias("deg_x"))
     second = oriented.select(F.col("a").alias("a2"), F.col("b").alias("y"),
                              F.col("w_ab").alias("w_ay"), F.col("w_ba").alias("w_ya"),
                              F.col("deg_b").alias("deg_y"))
     closing = oriented.select(F.col("a").alias("cx"), F.col("b").alias("cy"),
-                              F.col("w_ab").alias("w_xy"), F.col("w_ba").alias("w_yx"))
-    if replicate:
-        second, closing = F.broadcast(second), F.broadcast(closing)
+                              F.col("w_ab").alias("w_xy"), F.col("w_ba").alias("w_yx"), "deg_a", "deg_b")
     x_before_y = (F.col("deg_x") < F.col("deg_y")) | (
         (F.col("deg_x") == F.col("deg_y")) & (F.col("x") < F.col("y")))
-    wedges = first.join(second, (F.col("a") == F.col("a2")) & x_before_y)
-    return _close_wedges(wedges, closing, hot_ids, replicate)
-
-
-def _close_wedges(wedges: DataFrame, closing: DataFrame, hot_ids: list, replicated: bool) -> DataFrame:
-    """Join wedges ``(x, y)`` to the pair ``{x, y}`` that closes them.
-
-    Two hubs can share a great many lower-ordered neighbours, so one pair key
-    may carry a large share of all wedges.  Such keys only arise between two
-    hot vertices; those pairs (a bounded, size-checked set) are broadcast with
-    their values and only the other wedges take the shuffle join.
-    """
-    hot_pairs = None
-    if hot_ids and not replicated:
-        hot_pairs = bounded_rows(
-            closing.where(F.col("cx").isin(hot_ids) & F.col("cy").isin(hot_ids)), DEFAULT_MAX_HOT_KEYS)
-    if not hot_pairs:
-        return wedges.join(closing, (F.col("x") == F.col("cx")) & (F.col("y") == F.col("cy")))
-    attached = attach_by_key(wedges, closing, ["x", "y"], ["cx", "cy"], [tuple(r) for r in hot_pairs])
-    return attached.withColumn("cx", F.col("x")).withColumn("cy", F.col("y"))
+    on = (F.col("x") == F.col("cx")) & (F.col("y") == F.col("cy"))
+    if replicate:
+        wedges = first.join(F.broadcast(second), (F.col("a") == F.col("a2")) & x_before_y)
+        return wedges.join(F.broadcast(closing.drop("deg_a", "deg_b")), on)
+    wedges = first.join(second, (F.col("a") == F.col("a2")) & x_before_y).withColumn(
+        "piece", F.pmod(F.xxhash64("a"), pieces("deg_x", "deg_y")).cast("int"))
+    closing = closing.withColumn("c_piece", F.explode(F.sequence(F.lit(0), pieces("deg_a", "deg_b") - 1)))
+    return wedges.join(closing, on & (F.col("piece") == F.col("c_piece")))
 
 
 def _totals(parts: TriangleParts) -> DataFrame:
@@ -340,28 +333,58 @@ def approx_triangle_count(edges: DataFrame, sample_wedges: int = 2_000_000,
     ``1 / p``.  The work of the two joins shrinks by ``p``; when the graph has
     fewer wedges than ``sample_wedges`` the estimate is exact.
 
-    The oriented pair table is persisted while the two passes over it run and
-    released afterwards; the single resulting number is returned as a
-    one-row frame.
+    The single resulting number is returned as a one-row frame.
     """
     spark = edges.sparkSession
+    o = triangle_parts(edges, hot_rows=hot_rows).oriented
+    out_deg = o.groupBy("a").agg(F.count(F.lit(1)).alias("d"))
+    wedges = out_deg.agg(F.coalesce(F.sum(F.col("d") * (F.col("d") - 1) / 2), F.lit(0.0))).first()[0]
+    if not wedges:
+        return spark.createDataFrame([(0.0,)], "triangles DOUBLE")
+    buckets = 1 << 20
+    kept = max(1, int(min(1.0, sample_wedges / float(wedges)) * buckets))
+    anchors = o.where(F.pmod(F.xxhash64("a", "b"), F.lit(buckets)) < F.lit(kept))
+    c1 = ((F.col("w_ax") > 0) & (F.col("w_xy") > 0) & (F.col("w_ya") > 0)).cast("bigint")
+    c2 = ((F.col("w_ay") > 0) & (F.col("w_yx") > 0) & (F.col("w_xa") > 0)).cast("bigint")
+    found = close_wedges(anchors, o, hot_rows).agg(F.coalesce(F.sum(c1 + c2), F.lit(0))).first()[0]
+    return spark.createDataFrame([(float(found) * buckets / kept,)], "triangles DOUBLE")
+
+
+def clustering_coefficients(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``(id, neighbours, triangles, coefficient)`` for accounts with two or more neighbours.
+
+    Direction, repeats and self-loops play no part.  ``triangles`` counts the
+    pairs of neighbours that are linked themselves, ``coefficient`` is their
+    share of all pairs of neighbours.
+    """
+    parts = triangle_parts(edges, hot_rows=hot_rows)
+    # 1 for a neighbour, 0 for a triangle
+    links = parts.oriented.select(F.explode(F.array("a", "b")).alias("id"), F.lit(1).alias("link"))
+    corners = parts.closed.select(F.explode(F.array("a", "x", "y")).alias("id"), F.lit(0).alias("link"))
+    n = F.col("neighbours")
+    return (links.unionByName(corners).groupBy("id")
+                 .agg(F.sum("link").alias("neighbours"), F.sum(1 - F.col("link")).alias("triangles"))
+                 .where(n >= 2)
+                 .select("id", "neighbours", "triangles",
+                         (F.col("triangles") / (n * (n - 1) / 2)).alias("coefficient")))
+
+
+def capped_walk_counts(edges: DataFrame, caps: list[int], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``(max_id, triangles, triangles_uncapped)``: the walks count below each id cap and over all edges.
+
+    A walk lies below a cap when its largest id does, so one enumeration of
+    the whole graph serves all caps.
+    """
     parts = triangle_parts(edges, hot_rows=hot_rows)
-    o = parts.oriented.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out_deg = o.groupBy("a").agg(F.count(F.lit(1)).alias("d"))
-        wedges = out_deg.agg(F.coalesce(F.sum(F.col("d") * (F.col("d") - 1) / 2), F.lit(0.0))).first()[0]
-        if not wedges:
-            return spark.createDataFrame([(0.0,)], "triangles DOUBLE")
-        p = min(1.0, sample_wedges / float(wedges))
-        buckets = 1 << 20
-        kept_buckets = max(1, int(p * buckets))
-        keep = F.pmod(F.xxhash64("a", "b"), F.lit(buckets)) < F.lit(kept_buckets)
-        anchor = o.where(keep) if p < 1.0 else o
-        closed = close_wedges(anchor, o, parts.hot_ids)
-        c1 = ((F.col("w_ax") > 0) & (F.col("w_xy") > 0) & (F.col("w_ya") > 0)).cast("bigint")
-        c2 = ((F.col("w_ay") > 0) & (F.col("w_yx") > 0) & (F.col("w_xa") > 0)).cast("bigint")
-        found = closed.agg(F.coalesce(F.sum(c1 + c2), F.lit(0))).first()[0]
-        effective_p = kept_buckets / buckets if p < 1.0 else 1.0
-        return spark.createDataFrame([(float(found) / effective_p,)], "triangles DOUBLE")
-    finally:
-        o.unpersist()
+    cycles = parts.cycles.select(F.greatest("v1", "v2", "v3").alias("top"),
+                                 (3 * F.col("w12") * F.col("w23") * F.col("w31")).alias("walks"))
+    mutual = parts.oriented.select(F.greatest("a", "b").alias("top"), (
+        3 * F.col("w_ab") * F.col("w_ba") * (F.col("wl_a") + F.col("wl_b"))).alias("walks"))
+    loops = parts.loops.select(F.col("id").alias("top"), (F.col("wl") * F.col("wl") * F.col("wl")).alias("walks"))
+    total = F.coalesce(F.sum("walks"), F.lit(0))
+    below = [F.coalesce(F.sum(F.when(F.col("top") < cap, F.col("walks"))), F.lit(0)) for cap in caps]
+    sums = cycles.union(mutual).union(loops).agg(
+        total.alias("all"), F.array(*[F.struct(F.lit(cap).cast("bigint").alias("max_id"), n.alias("walks"))
+                                      for cap, n in zip(caps, below)]).alias("capped"))
+    return sums.select("all", F.inline("capped")).select(
+        "max_id", F.expr("walks div 3").alias("triangles"), F.expr("`all` div 3").alias("triangles_uncapped"))

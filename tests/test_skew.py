@@ -36,16 +36,32 @@ def test_attach_by_two_column_key(spark):
     assert got == [(1, 2, "a", 7), (1, 2, "b", 7), (2, 1, "c", 8)]
 
 
-def test_salted_join_matches_plain_join(spark):
+@pytest.mark.parametrize("plan", [[(1, 5, 1)], [(1, 1, 3)], [(1, 4, 3), (2, 1, 1)]])
+def test_grid_join_matches_plain_join(spark, plan):
     left = spark.createDataFrame([(i, 1) for i in range(50)] + [(100, 2), (101, 3)], "a BIGINT, b BIGINT")
     right = spark.createDataFrame([(1, j) for j in range(7)] + [(2, 9)], "b2 BIGINT, c BIGINT")
     plain = sorted(tuple(r) for r in left.join(right, left.b == right.b2).collect())
-    salted = sorted(tuple(r) for r in skew.salted_join(left, right, "b", "b2", [(1, 5)], ["a", "b"]).collect())
-    assert salted == plain and len(plain) == 50 * 7 + 1
+    cut = sorted(tuple(r) for r in skew.grid_join(left, right, "b", "b2", plan, ["a"], ["c"]).collect())
+    assert cut == plain and len(plain) == 50 * 7 + 1
 
 
-def test_hot_key_rows_bounded(spark):
+def test_heavy_keys_are_cut_on_the_side_that_is_long(spark):
+    rows = [(i, 1) for i in range(60)] + [(0, 2)] + [(i, 3) for i in range(40)]
+    left = spark.createDataFrame(rows, "a BIGINT, b BIGINT")
+    right = spark.createDataFrame([(1, 0)] + [(2, j) for j in range(60)] + [(3, j) for j in range(40)],
+                                  "b2 BIGINT, c BIGINT")
+    plan = {key: cut for key, *cut in skew.grid_plan(left, right, "b", "b2", hot_rows=30, hot_output=400)}
+    assert plan[1][0] > 1 and plan[1][1] == 1
+    assert plan[2][0] == 1 and plan[2][1] > 1
+    assert min(plan[3]) > 1
+    assert skew.grid_plan(left, right, "b", "b2") == []
+    assert skew.grid_plan(left.limit(0), right, "b", "b2", 1, 1) == []
+
+
+def test_every_key_above_an_average_partition_is_hot(spark):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stats = spark.createDataFrame([(i, i) for i in range(1, 101)], "id BIGINT, n BIGINT")
-    rows = skew.hot_key_rows(stats, "id", "n", min_rows=90, max_keys=5)
-    assert [r.id for r in rows] == [100, 99, 98, 97, 96]
-    assert skew.bounded_rows(stats, 10) is None and len(skew.bounded_rows(stats, 100)) == 100
+    hot, piece = skew.hot_key_rows(stats, "n", min_rows=90)
+    assert piece == max(90, -(-5050 // partitions)) and len(hot) <= partitions
+    assert {r.id for r in hot} == {i for i in range(1, 101) if i >= piece}
+    assert skew.hot_key_rows(stats.where("id < 0"), "n", 5)[0] == []
