@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.operators import pagerank as pr
+from quiver.operators.reach import click_depth
 from quiver.sources.tables import page_links, start_ranks
 
 SINK = 0
@@ -17,6 +18,8 @@ ALPHA = 0.15
 ITERATIONS = 10
 TOP_K = 100
 FIRST_N = 101
+# site-wide pages, where visitors arrive
+START_PAGES = (1, 2, 3)
 # chain sizes: the run with known exact ranks and the top-k report run
 GOLDEN_CHAIN_K = 1000
 REPORT_CHAIN_K = 100
@@ -210,3 +213,17 @@ def pagerank_chain_golden(spark: SparkSession, folder: str) -> DataFrame:
     """Ten jump-free steps on the k = 1000 chain with sink 0 (its ranks are known exactly)."""
     return pr.pagerank(pr.chain_graph(spark, GOLDEN_CHAIN_K), alpha=0.0,
                        iterations=ITERATIONS, sink_id=SINK)
+
+
+PAGE_CLICK_DEPTH_SQL = f"""with recursive l as (select distinct from_page as src, to_page as dst from page_links
+  where from_page is not null and to_page is not null),
+p as (select src as id from l where src <> {SINK} union select dst from l where dst <> {SINK}),
+r(id, clicks) using key (id) as (select id, 0 from p where id in {START_PAGES} union
+  select l.dst, min(r.clicks) + 1 from r join l on l.src = r.id
+  where l.dst <> {SINK} and l.dst not in (select id from recurring.r) group by l.dst)
+select id, clicks::int as clicks from p left join r using (id)"""
+
+
+def page_click_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest clicks from the site-wide pages to every crawled page; null where no click path leads."""
+    return click_depth(_links(spark, folder), list(START_PAGES), outside=SINK)
