@@ -33,8 +33,7 @@ from pyspark.sql import functions as F
 
 from quiver.operators.skew import DEFAULT_HOT_ROWS, attach_by_key, expand_multiplicity, hot_key_rows, salt_plan
 from quiver.session import shared_root
-from quiver.sources.sinks import write_delimited
-from quiver.sources.snapshots import step_folder
+from quiver.sources.snapshots import write_step
 
 
 @dataclass
@@ -258,7 +257,7 @@ def pagerank(links: DataFrame, alpha: float = 0.15, iterations: int = 10,
     callback = on_step
     if snapshot_dir is not None:
         def callback(i, ranks):
-            write_delimited(ranks, step_folder(links.sparkSession, snapshot_dir, i))
+            write_step(ranks, snapshot_dir, i)
             if on_step is not None:
                 on_step(i, ranks)
     return run(graph, start, alpha=alpha, iterations=iterations, on_step=callback)

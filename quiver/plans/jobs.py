@@ -22,7 +22,7 @@ from quiver.plans.link_ranking import (ALPHA, FIRST_N, ITERATIONS, REPORT_CHAIN_
 from quiver.plans.post_text import post_line_values
 from quiver.session import fresh_folder
 from quiver.sources import sinks
-from quiver.sources.snapshots import last_complete_step, read_snapshot, step_folder
+from quiver.sources.snapshots import last_complete_step, read_snapshot, write_step
 from quiver.sources.tables import follow_edges, follow_lines, start_ranks
 from quiver.sources.text import edges_from_lines, read_lines
 
@@ -221,18 +221,13 @@ def chain_pagerank_job(spark: SparkSession, folder: str, out_dir: str | None = N
     return pr.top_ranked(ranks, TOP_K, sink_id=SINK)
 
 
-def snapshot_path(snapshot_dir: str, step: int) -> str:
-    return f"{snapshot_dir.rstrip('/')}/{step}"
-
-
 def pagerank_snapshots(spark: SparkSession, folder: str, snapshot_dir: str, first_step: int = 1,
                        start: DataFrame | None = None, iterations: int = ITERATIONS,
                        alpha: float = 0.0) -> DataFrame:
     """Run PageRank steps ``first_step..iterations`` writing each step's ranks.
 
     Step ``i`` is written as headerless ``id,rank`` CSV in folder ``i`` of
-    ``snapshot_dir`` (see :func:`quiver.sources.snapshots.step_folder` for a
-    step whose folder was left incomplete by a stopped run).  ``start`` is the
+    ``snapshot_dir`` (see :func:`quiver.sources.snapshots.write_step`).  ``start`` is the
     vector before ``first_step``; by default the stored ``start_ranks``.
     """
     graph = link_graph(spark, folder, with_stored=True)
@@ -241,7 +236,7 @@ def pagerank_snapshots(spark: SparkSession, folder: str, snapshot_dir: str, firs
     try:
         for i in range(first_step, iterations + 1):
             ranks = pr.step(graph, ranks, alpha)
-            sinks.write_delimited(ranks.select("id", "rank"), step_folder(spark, snapshot_dir, i))
+            write_step(ranks, snapshot_dir, i)
     finally:
         graph.links.unpersist()
     return ranks.select("id", "rank")

@@ -10,6 +10,7 @@ adds nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quiver.plans.edge_lines import read_quarantine_frames
 from quiver.session import fresh_folder
@@ -47,6 +48,12 @@ def read_stream(spark: SparkSession, path: str, schema: str,
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """A stream of files with the columns that tell in which order its rows arrived."""
+    return stream.select("*", F.col("_metadata.file_modification_time").alias("file_time"),
+                         "_metadata.file_path", "_metadata.row_index")
+
+
 def _folders(spark: SparkSession, work_dir: str | None, label: str) -> tuple[str, str]:
     work = work_dir or fresh_folder(spark, label)
     return f"{work}/table", f"{work}/checkpoint"
@@ -76,10 +83,13 @@ def streaming_hourly_follows(spark: SparkSession, folder: str, work_dir: str | N
 
 
 def streaming_follows_watermark(spark: SparkSession, folder: str, work_dir: str | None = None,
-                                delay: str = "1 day") -> DataFrame:
-    """Hourly new followers with rows lagging the latest seen time by more than ``delay`` dropped."""
+                                delay: str = "60 days") -> DataFrame:
+    """Hourly new followers with rows lagging the latest seen time by more than ``delay`` dropped.
+
+    The default suits exports whose rows arrive up to two months out of order.
+    """
     table, checkpoint = _folders(spark, work_dir, "stream-follows-watermark")
-    source = read_stream(spark, table_path(folder, "follows"), FOLLOW_SCHEMA)
+    source = with_arrival(read_stream(spark, table_path(folder, "follows"), FOLLOW_SCHEMA))
     _finish(streams.watermarked_hourly_follows_stream(source, table, checkpoint, delay=delay))
     return BatchLogTable(spark, table, ["id", "window_start"]).read(
         "id BIGINT, window_start TIMESTAMP, follows BIGINT")

@@ -47,3 +47,10 @@ def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     """The folder holding ``path`` and the last component of ``path``."""
     _, jpath = _fs(spark, path)
     return jpath.getParent().toString(), jpath.getName()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give folder ``source`` the name ``target``, which must not exist."""
+    fs, jpath = _fs(spark, source)
+    if not fs.rename(jpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")

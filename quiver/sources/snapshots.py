@@ -1,10 +1,11 @@
 """Snapshot folders of a PageRank run: completeness, lookup and restart.
 
-Step ``i`` of a run lives in folder ``i`` below the snapshot folder.  A step
-is complete when Spark's output committer has written its ``_SUCCESS``
-marker; a folder without it was left by a stopped run.  Such a folder is
-never deleted (it was not made by this run): the step is written again
-beside it, as ``i.retry-<id>``, and readers take the complete copy.
+Step ``i`` of a run lives in folder ``i`` below the snapshot folder.  It is
+written under a name of its own, ``_writing-<id>``, and gets its number when it
+is complete, so whoever reads a numbered folder finds all ranks.  A number may
+still be taken by a folder from elsewhere that lacks Spark's ``_SUCCESS``
+marker.  It is never deleted (it was not made by this run): the step is then
+named ``i.retry-<id>``, and readers take the complete copy.
 
 Folder listing goes through Hadoop's ``FileSystem`` API, so the snapshot
 folder may be on HDFS, S3 or a local disk alike.
@@ -17,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quiver.sources import files
+from quiver.sources.sinks import write_delimited
 from quiver.sources.text import read_ranks
 
 SUCCESS = "_SUCCESS"
@@ -45,13 +47,12 @@ def complete_copy(spark: SparkSession, snapshot_dir: str, step: int) -> str | No
     return None
 
 
-def step_folder(spark: SparkSession, snapshot_dir: str, step: int) -> str:
-    """Where to write ``step``: folder ``step``, or a retry folder beside a stale one."""
-    base = snapshot_dir.rstrip("/")
-    primary = f"{base}/{step}"
-    if not _exists(spark, primary):
-        return primary
-    return f"{base}/{step}.retry-{uuid.uuid4().hex}"
+def write_step(ranks: DataFrame, snapshot_dir: str, step: int) -> None:
+    """Write the ``(id, rank)`` of ``step`` as headerless text and number the folder once complete."""
+    spark, base, run = ranks.sparkSession, snapshot_dir.rstrip("/"), uuid.uuid4().hex
+    write_delimited(ranks.select("id", "rank"), f"{base}/_writing-{run}")
+    taken = _exists(spark, f"{base}/{step}")
+    files.rename(spark, f"{base}/_writing-{run}", f"{base}/{step}.retry-{run}" if taken else f"{base}/{step}")
 
 
 def last_complete_step(spark: SparkSession, snapshot_dir: str, iterations: int) -> int:

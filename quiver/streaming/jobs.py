@@ -11,7 +11,7 @@ also logs the latest event time seen, one value per batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiver.functions.tokens import text_lines
@@ -40,7 +40,7 @@ def _merging_sink(table: BatchLogTable, batch_transform, compact_every: int):
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch_transform(batch), batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            table.compact(batch_id)
+            table.compact()
     return sink
 
 
@@ -117,40 +117,57 @@ def edge_line_validation_stream(lines: DataFrame, edges_path: str, quarantine_pa
     return _run(lines, sink, checkpoint, available_now)
 
 
+# columns that tell in which order rows arrived: by file, then by row
+ARRIVAL = ["file_time", "file_path", "row_index"]
+# consecutive rows of a file that one task compares with each other
+ROWS_PER_RUN = 100_000
+
+
+def with_latest_before(rows: DataFrame, time: str, seen=None, rows_per_run: int = ROWS_PER_RUN) -> DataFrame:
+    """``rows`` with ``latest``: the latest ``time`` of all rows that arrived before.
+
+    ``rows`` carry the :data:`ARRIVAL` columns; ``seen`` is the latest time
+    before the first of them.  Files are cut into runs of ``rows_per_run``
+    rows.  One maximum per run is carried forward from run to run; inside a
+    run a window does the rest.  So no task sees more than a run, except for
+    the one that orders the maxima.
+    """
+    run = ["file_time", "file_path", "run"]
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("run", F.floor(F.col("row_index") / rows_per_run))
+    heads = rows.groupBy(*run).agg(F.max(time).alias("top")).select(
+        *run, F.max("top").over(before.orderBy(*run)).alias("earlier"))
+    inside = F.max(time).over(before.partitionBy(*run).orderBy("row_index"))
+    return rows.withColumn("inside", inside).join(heads, run).withColumn(
+        "latest", F.greatest("inside", "earlier", F.lit(seen).cast("timestamp"))).drop("run", "inside", "earlier")
+
+
 def watermarked_hourly_follows_stream(follows: DataFrame, table_path: str, checkpoint: str,
-                                      delay: str = "1 day", available_now: bool = True,
+                                      delay: str = "60 days", available_now: bool = True,
                                       compact_every: int = 50):
     """Hourly new followers, dropping rows older than the latest seen time minus ``delay``.
 
-    Spark's own watermark only guarantees that rows inside the delay are
-    kept; rows behind it "may or may not" be aggregated.  The rule is applied
-    exactly instead: batch ``n`` drops rows whose time is below (latest time
-    seen in batches before ``n``) minus ``delay``, the same threshold Spark's
-    watermark would use.  The running latest time is logged per batch next to
-    the counts, so a replayed batch sees the same threshold and the counts
-    stay additive and stateless.
+    Spark's own watermark moves between batches only, so what it drops depends
+    on how files fall into batches.  Here every row is compared with the
+    latest time of the rows that arrived before it, and the same rows are
+    dropped whatever the batches.  ``follows`` needs the :data:`ARRIVAL`
+    columns.  The latest time is logged per batch, so a replayed batch sees
+    the same one.
     """
     spark = follows.sparkSession
-    table = BatchLogTable(spark, f"{table_path}", ["id", "window_start"], mode="add")
+    table = BatchLogTable(spark, table_path, ["id", "window_start"], mode="add")
     latest = BatchLogTable(spark, f"{table_path}.latest", ["k"], mode="replace")
-    delay_interval = F.expr(f"INTERVAL {delay}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = _edges(batch).where(F.col("followed_at").isNotNull())
-        seen = latest.read_upto(batch_id - 1) if batch_id > 0 else None
-        seen_time = seen.first()["latest"] if seen is not None else None
-        kept = rows if seen_time is None else rows.where(
-            F.col("followed_at") >= F.lit(seen_time) - delay_interval)
-        counts = kept.groupBy(F.col("dst").alias("id"),
-                              utc_hour("followed_at").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("follows"))
-        table.write_batch(counts, batch_id)
-        batch_max = rows.agg(F.max("followed_at")).first()[0]
-        candidates = [t for t in (seen_time, batch_max) if t is not None]
-        if candidates:
-            latest.write_batch(spark.createDataFrame([(0, max(candidates))], "k INT, latest TIMESTAMP"),
-                               batch_id)
+        rows = batch.dropna(subset=["follower_id", "user_id", "followed_at"])
+        seen = latest.read("k INT, latest TIMESTAMP").select(F.max("latest")).first()[0]
+        kept = with_latest_before(rows, "followed_at", seen).where(
+            F.col("latest").isNull() | (F.col("followed_at") >= F.col("latest") - F.expr(f"INTERVAL {delay}")))
+        table.write_batch(kept.groupBy(F.col("user_id").alias("id"), utc_hour("followed_at").alias("window_start"))
+                          .agg(F.count("*").alias("follows")), batch_id)
+        latest.write_batch(rows.agg(F.lit(0).alias("k"), F.greatest(
+            F.max("followed_at"), F.lit(seen).cast("timestamp")).alias("latest")), batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            table.compact(batch_id)
-            latest.compact(batch_id)
+            table.compact()
+            latest.compact()
     return _run(follows, sink, checkpoint, available_now)

@@ -14,9 +14,10 @@ Reading merges the logged batches by key:
 * ``replace``: the value from the latest batch wins (stateful updates),
 * ``append``: rows are kept as they are (edge and quarantine tables).
 
-:meth:`BatchLogTable.compact` folds everything up to a batch into one
-snapshot, so a long-running stream's readers list and scan a bounded number
-of folders.
+:meth:`BatchLogTable.compact` folds everything so far into one snapshot in a
+new folder, ``since=<next batch>``, where later batches go, too.  Readers and
+writers look only into the newest such folder, so their cost depends on the
+batches since the last compaction and not on the age of the stream.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from quiver.sources import files
 SUCCESS = "_SUCCESS"
 BATCH_COL = "_batch_id"
 _BATCH_DIR = re.compile(r"^batch=(\d+)(\.retry-[0-9a-f]+)?$")
-_COMPACT_DIR = re.compile(r"^compacted=(\d+)(\.retry-[0-9a-f]+)?$")
+_SINCE_DIR = re.compile(r"^since=(\d+)$")
+_SNAPSHOT = "snapshot"
 
 
 class BatchLogTable:
@@ -44,61 +46,58 @@ class BatchLogTable:
         self.spark, self.path, self.keys, self.mode = spark, path.rstrip("/"), list(keys), mode
 
     # ------------------------------------------------------------ file system
-    def _exists(self, path: str) -> bool:
-        return files.exists(self.spark, path)
-
-    def _children(self) -> list[str]:
-        return files.child_names(self.spark, self.path)
-
-    def _committed(self, pattern) -> dict[int, str]:
-        found: dict[int, str] = {}
-        for name in self._children():
-            m = pattern.match(name)
-            if m and self._exists(f"{self.path}/{name}/{SUCCESS}"):
-                found.setdefault(int(m.group(1)), f"{self.path}/{name}")
-        return found
+    def _written(self, folder: str, name: str) -> str | None:
+        """The committed copy of ``name`` in ``folder``: itself, or a retry beside a stale one."""
+        if not files.exists(self.spark, f"{folder}/{name}"):
+            return None
+        for copy in [name, *files.glob_names(self.spark, f"{folder}/{name}.retry-*")]:
+            if files.exists(self.spark, f"{folder}/{copy}/{SUCCESS}"):
+                return f"{folder}/{copy}"
+        return None
 
-    def _glob(self, pattern: str) -> list[str]:
-        return files.glob_names(self.spark, f"{self.path}/{pattern}")
+    def _target(self, folder: str, name: str) -> str:
+        """Where to write ``name``, which has no committed copy yet."""
+        stale = files.exists(self.spark, f"{folder}/{name}")
+        return f"{folder}/{name}.retry-{uuid.uuid4().hex}" if stale else f"{folder}/{name}"
 
-    def _target(self, prefix: str, batch_id: int) -> str | None:
-        """Folder to write, or None when a committed copy exists already.
+    def _live(self) -> tuple[int, str, str | None]:
+        """First batch of the newest folder with a committed snapshot, the folder, and the snapshot.
 
-        Looks up the batch's own folder (and its retries, only when a stale
-        folder is there), never the whole table, so the check stays cheap
-        however many batches the table holds.
+        Before the first compaction that is the table's own folder, from batch 0.
         """
-        name = f"{prefix}={batch_id:012d}"
-        primary = f"{self.path}/{name}"
-        if not self._exists(primary):
-            return primary
-        if self._exists(f"{primary}/{SUCCESS}"):
-            return None
-        for retry in self._glob(f"{name}.retry-*"):
-            if self._exists(f"{self.path}/{retry}/{SUCCESS}"):
-                return None
-        return f"{primary}.retry-{uuid.uuid4().hex}"
+        found = [m for m in map(_SINCE_DIR.match, files.child_names(self.spark, self.path)) if m]
+        for match in reversed(found):
+            folder = f"{self.path}/{match.group()}"
+            snapshot = self._written(folder, _SNAPSHOT)
+            if snapshot:
+                return int(match.group(1)), folder, snapshot
+        return 0, self.path, None
+
+    def _batches(self, folder: str) -> dict[int, str]:
+        """The committed batches in ``folder`` by their ids."""
+        found: dict[int, str] = {}
+        for match in filter(None, map(_BATCH_DIR.match, files.child_names(self.spark, folder))):
+            if files.exists(self.spark, f"{folder}/{match.group()}/{SUCCESS}"):
+                found.setdefault(int(match.group(1)), f"{folder}/{match.group()}")
+        return found
 
     # ------------------------------------------------------------ writing
     def write_batch(self, df: DataFrame, batch_id: int) -> bool:
         """Write one micro-batch unless it is already committed; True when written."""
-        target = self._target("batch", batch_id)
-        if target is None:
+        since, folder, _ = self._live()
+        name = f"batch={batch_id:012d}"
+        if batch_id < since or self._written(folder, name):
             return False
-        df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint")).write.parquet(target)
+        df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint")).write.parquet(self._target(folder, name))
         return True
 
-    def compact(self, upto_batch: int | None = None) -> int | None:
-        """Fold all committed batches up to ``upto_batch`` into one snapshot folder."""
-        batches = self._committed(_BATCH_DIR)
-        if not batches:
-            return None
-        upto = max(batches) if upto_batch is None else upto_batch
-        target = self._target("compacted", upto)
-        if target is None:
-            return upto
-        self._merged(upto).write.parquet(target)
-        return upto
+    def compact(self) -> None:
+        """Fold the snapshot and all committed batches into the snapshot of a new folder."""
+        _, folder, _ = self._live()
+        batches = self._batches(folder)
+        if batches:
+            after = f"{self.path}/since={max(batches) + 1:012d}"
+            self._merged().write.parquet(self._target(after, _SNAPSHOT))
 
     # ------------------------------------------------------------ reading
     def _merge(self, rows: DataFrame) -> DataFrame:
@@ -111,25 +110,15 @@ class BatchLogTable:
             aggs = [F.max_by(c, BATCH_COL).alias(c) for c in values]
         return rows.groupBy(*self.keys).agg(*aggs, F.max(BATCH_COL).alias(BATCH_COL))
 
-    def _merged(self, upto: int | None) -> DataFrame | None:
-        snapshots = self._committed(_COMPACT_DIR)
-        base_id = max((b for b in snapshots if upto is None or b <= upto), default=None)
-        paths = [snapshots[base_id]] if base_id is not None else []
-        batches = self._committed(_BATCH_DIR)
-        paths += [p for b, p in sorted(batches.items())
-                  if (base_id is None or b > base_id) and (upto is None or b <= upto)]
-        if not paths:
-            return None
-        return self._merge(self.spark.read.parquet(*paths))
-
-    def read_upto(self, batch_id: int) -> DataFrame | None:
-        """The merged table over committed batches up to ``batch_id``, or None when empty."""
-        merged = self._merged(batch_id)
-        return None if merged is None else merged.drop(BATCH_COL)
+    def _merged(self) -> DataFrame | None:
+        _, folder, snapshot = self._live()
+        paths = [snapshot] if snapshot else []
+        paths += self._batches(folder).values()
+        return self._merge(self.spark.read.parquet(*paths)) if paths else None
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The merged table without the batch column; empty with ``schema`` when nothing is committed."""
-        merged = self._merged(None)
+        merged = self._merged()
         if merged is None:
             if schema is None:
                 raise FileNotFoundError(f"nothing committed in {self.path}")

@@ -93,6 +93,17 @@ def test_snapshot_run_and_restart(spark, scratch):
     assert again == resumed
 
 
+def test_numbered_folders_are_whole_after_a_stop(spark, scratch):
+    folder, stopped = _link_folder(spark, scratch), f"{scratch}/stopped"
+    jobs.pagerank_snapshots(spark, folder, stopped, iterations=2)
+    # what a run leaves that was stopped while writing step 3
+    spark.range(2).selectExpr("concat(id, ',0.5') as value").write.text(f"{stopped}/_writing-stopped")
+    jobs.pagerank_resume(spark, folder, stopped)
+    for step in range(1, 11):
+        assert read_ranks(spark, f"{stopped}/{step}").agg({"rank": "sum"}).first()[0] == pytest.approx(1.0)
+    assert sorted(os.listdir(stopped)) == sorted(["_writing-stopped", *map(str, range(1, 11))])
+
+
 def test_resume_without_snapshots_starts_from_stored(spark, scratch):
     folder = _link_folder(spark, scratch)
     full = {r.id: r.rank for r in jobs.pagerank_snapshot_job(spark, folder, f"{scratch}/a").collect()}

@@ -7,7 +7,7 @@ import glob
 import os
 import time
 
-from quiver.plans.streams import FOLLOW_SCHEMA, LINE_SCHEMA, POST_SCHEMA, read_stream
+from quiver.plans.streams import FOLLOW_SCHEMA, LINE_SCHEMA, POST_SCHEMA, read_stream, with_arrival
 from quiver.streaming import jobs as streams
 from quiver.streaming.store import BatchLogTable
 
@@ -62,7 +62,8 @@ def test_replayed_batch_is_applied_once(spark, scratch):
     assert table.write_batch(batch, 0)
     assert not table.write_batch(batch, 0)
     table.write_batch(batch, 1)
-    table.compact(1)
+    table.compact()
+    assert not table.write_batch(batch, 1)
     table.write_batch(batch, 2)
     assert dict(tuple(r) for r in table.read().collect()) == {1: 6, 3: 3}
 
@@ -85,17 +86,49 @@ def test_hourly_and_degree_streams(spark, scratch):
     assert degrees[11] == (6, 1) and degrees[1] == (0, 2) and degrees[5] == (2, 1)
 
 
-def test_watermark_drops_rows_far_behind(spark, scratch):
-    src = f"{scratch}/in"
-    late = [(8, 11, _t(1, 0))]
-    _follows(spark, src, [BATCH_A, [(9, 11, _t(20, 0))], late])
-    q = streams.watermarked_hourly_follows_stream(read_stream(spark, src, FOLLOW_SCHEMA, files_per_batch=1), f"{scratch}/w",
-                                                  f"{scratch}/wc", delay="1 day")
-    q.awaitTermination()
-    got = {(r.id, r.window_start): r.follows
-           for r in BatchLogTable(spark, f"{scratch}/w", ["id", "window_start"]).read().collect()}
-    assert got[(11, dt.datetime(2026, 3, 1, 0))] == 2
-    assert got[(11, dt.datetime(2026, 3, 20, 0))] == 1
+def _kept(spark, src, out, files_per_batch, delay):
+    stream = with_arrival(read_stream(spark, src, FOLLOW_SCHEMA, files_per_batch=files_per_batch))
+    streams.watermarked_hourly_follows_stream(stream, f"{out}/w", f"{out}/wc", delay=delay,
+                                              compact_every=2).awaitTermination()
+    return {(r.id, r.window_start): r.follows
+            for r in BatchLogTable(spark, f"{out}/w", ["id", "window_start"]).read().collect()}
+
+
+def test_watermark_drops_the_same_rows_for_any_batch_size(spark, scratch):
+    late = [(8, 11, _t(1, 0)), (8, 11, _t(19, 1))]
+    batches = [BATCH_A, [(9, 11, _t(20, 0)), (9, 5, _t(1, 0))], late, BATCH_B, [(9, 11, _t(18, 0))]]
+    _follows(spark, f"{scratch}/in", batches)
+    want, latest = {}, None
+    for src, dst, time_ in (row for rows in batches for row in rows):
+        if src is None or dst is None or time_ is None:
+            continue
+        if latest is None or time_ >= latest - dt.timedelta(days=1):
+            key = (dst, time_.replace(minute=0))
+            want[key] = want.get(key, 0) + 1
+        latest = max(latest or time_, time_)
+    assert sum(want.values()) == 5
+    for size in (1, 2, 64):
+        assert _kept(spark, f"{scratch}/in", f"{scratch}/{size}", size, "1 day") == want
+
+
+def test_latest_time_before_a_row_crosses_runs(spark):
+    times = [3, 1, 5, 2, 2, 9, 4, 10]
+    rows = spark.createDataFrame([(0, "f", i, _t(t, 0)) for i, t in enumerate(times)],
+                                 "file_time INT, file_path STRING, row_index BIGINT, t TIMESTAMP")
+    got = {r.row_index: r.latest for r in streams.with_latest_before(rows, "t", rows_per_run=3).collect()}
+    assert got == {i: _t(max(times[:i]), 0) if i else None for i in range(len(times))}
+
+
+def test_reads_after_compaction_leave_older_batches_alone(spark, scratch):
+    table = BatchLogTable(spark, f"{scratch}/t", ["id"], mode="add")
+    batch = spark.createDataFrame([(1, 2)], "id BIGINT, followers BIGINT")
+    for i in range(3):
+        table.write_batch(batch, i)
+    table.compact()
+    table.write_batch(batch, 3)
+    read = table.read()
+    assert {os.path.relpath(f, f"file://{scratch}/t").split("/")[0] for f in read.inputFiles()} == {"since=000000000003"}
+    assert read.collect() == [(1, 8)]
 
 
 def test_token_and_line_validation_streams(spark, scratch):
