@@ -84,7 +84,7 @@ def labelled_identifiers(docs: DataFrame) -> DataFrame:
         F.regexp_replace("span.text", LABEL + r"[\x20]?", "").alias("identifier"),
         F.col("span.end").alias("end"), overlaps(F.col("span"), F.col("base")).alias("known")).write.parquet(path)
     mentions = docs.sparkSession.read.parquet(path)
-    span = F.struct((F.col("end") - F.char_length("identifier")).alias("start"), "end", F.lit(len(KINDS)).alias("rank"),
+    span = F.struct((F.col("end") - F.char_length("identifier")).alias("start"), F.lit(len(KINDS)).alias("rank"), "end",
                     F.lit("identifier").alias("kind"), F.col("identifier").alias("text"))
     return mentions.where("not known").join(trusted_labels(mentions), "label").groupBy("id", "mark").agg(
         F.collect_set(span).cast(SPAN).alias("extra"))

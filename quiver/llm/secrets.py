@@ -94,10 +94,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "hex": (HEX, text.isNotNull()), "token": (TOKEN, digit)})
     long_value = F.filter("assign", lambda s: F.char_length(F.regexp_extract(s.text, ASSIGN, 1)) >= 12)
     path = fresh_folder(spark, "secrets")
-    found.select("doc_id", F.concat(long_value, "access", "hex").alias("base"), "token").withColumn(
-        "token", F.transform(F.filter("token", lambda s: ~overlaps(s, F.col("base"))), lambda s: F.struct(
+    # a token takes in every letter around it, so an access key or hex string that it meets lies within
+    found.select("doc_id", F.concat(long_value, "access", "hex").alias("base"), "token", long_value.alias("assign")).select(
+        "doc_id", "base", F.transform(F.filter("token", lambda s: ~s.text.rlike(f"{ACCESS}|{HEX}") & ~overlaps(
+            s, F.col("assign"))), lambda s: F.struct(
             s.alias("span"), F.floor(F.log2(F.char_length(s.text))).cast("int").alias("size_class"),
-            F.least(F.floor(randomness(s.text) * BINS), F.lit(BINS - 1)).cast("int").alias("bin")))
+            F.least(F.floor(randomness(s.text) * BINS), F.lit(BINS - 1)).cast("int").alias("bin"))).alias("token")
     ).write.parquet(path)
     found = spark.read.parquet(path)
     bins = accepted_bins(found.select(F.inline("token"))).agg(
