@@ -3,7 +3,8 @@
 Every document gets a few ratios (symbols per word, share of repeated words,
 share of capitals, ...).  Mergeable quantile sketches (KLL) describe how each
 ratio is spread within a language and source.  A document fails when one of
-its ratios lies far outside the usual spread of its own group.
+its ratios lies far outside the usual spread of its own group, or of the other
+sources of its language where its own source allows more than those.
 
 The texts are read once for the sketches and once for the verdicts.  Only the
 sketches are shuffled, never a text, so a source that holds most of the corpus
@@ -16,11 +17,11 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.llm.words import SPACE, add_columns, buffer, run_hashes, span_hashes, split_words
-from quiver.session import fresh_folder
+from quiver.session import fresh_folder, written
 from quiver.sources.tables import read_table
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -37,6 +38,9 @@ LEAST_SPREAD = {"symbol_ratio": 0.02, "punctuation_ratio": 0.02, "capital_ratio"
 REACH = 6.0
 # a group with this many documents weighs as much as its whole language
 PRIOR_DOCS = 50.0
+# where the bound of a language lies among the limits of its sources; below the
+# middle, so that of two sources the stricter one decides
+BOUND_AT = 0.4
 
 
 def text_counts(batch) -> list[np.ndarray]:
@@ -105,24 +109,37 @@ def thresholds(counted: DataFrame) -> DataFrame:
     A group's limits are averaged with those of its language, weighted by the
     group's size, so that a source with a handful of documents borrows from
     the merged sketches of the others.
+
+    No limit is larger than a middling one of all sources of the language, each
+    weighted by its size up to ``PRIOR_DOCS``.  So a source full of junk can't
+    raise its own limit, nor a very large one that of its language.  A language
+    with one source is bounded by the sources of all languages.
     """
     ratios = list(LEAST_SPREAD)
-    groups = _ratios(counted).groupBy("lang", "source").agg(
+    groups = written(_ratios(counted).groupBy("lang", "source").agg(
         F.count("symbol_ratio").alias("docs"),
-        *[F.kll_sketch_agg_double(r).alias(r) for r in ratios])
-    languages = groups.where("docs > 0").groupBy("lang").agg(
-        *[F.kll_merge_agg_double(r).alias(f"{r}_lang") for r in ratios])
+        *[F.kll_sketch_agg_double(r).alias(r) for r in ratios]), "quality-sketches").where("docs > 0")
 
     def limit(sketch: str, ratio: str):
         low, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.25, 0.75))
         return high + REACH * F.greatest(high - low, F.lit(LEAST_SPREAD[ratio]))
 
+    def bounds(suffix: str) -> list[Column]:
+        weight = F.ceil(F.least("docs", F.lit(PRIOR_DOCS))).cast("bigint")
+        return [F.percentile(limit(r, r), F.lit(BOUND_AT), weight).alias(r + suffix) for r in ratios]
+
+    languages = groups.groupBy("lang").agg(
+        F.count("*").alias("sources"), *bounds("_bound"), *[F.kll_merge_agg_double(r).alias(f"{r}_lang") for r in ratios])
     own = F.col("docs") / (F.col("docs") + PRIOR_DOCS)
-    both = groups.where("docs > 0").alias("g").join(
-        languages.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
-    return both.select(
-        F.col("g.lang").alias("_lang"), F.col("g.source").alias("_source"),
-        *[(own * limit(r, r) + (1 - own) * limit(f"{r}_lang", r)).alias(f"max_{r}") for r in ratios])
+    both = groups.alias("g").join(languages.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang"))).crossJoin(
+        F.broadcast(groups.agg(*bounds("_any"))))
+
+    def bounded(r: str) -> Column:
+        bound = F.when(F.col("sources") > 1, F.col(f"{r}_bound")).otherwise(F.col(f"{r}_any"))
+        return F.least(own * limit(r, r) + (1 - own) * limit(f"{r}_lang", r), bound)
+
+    return both.select(F.col("g.lang").alias("_lang"), F.col("g.source").alias("_source"),
+                       *[bounded(r).alias(f"max_{r}") for r in ratios])
 
 
 def judge(docs: DataFrame) -> DataFrame:
