@@ -21,8 +21,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near copies."""
-    return jaccard.keep_one_of_each_group(docs)
+    """One document of every group of near copies: those that share 80 % of their five-word shingles."""
+    return jaccard.keep_one_of_each_group(docs, shingle_words=5, percent=80)
 
 
 def no_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ drops those whose largest possible overlap is too small.  The links found form
 the components.
 
 With 76 bands of 7 values, two documents right at a similarity of 0.85 share no
-band with probability 2e-13, less than for more similar ones.  Groups too large
-for a task are cut into blocks, and every pair of blocks is joined in a task of
-its own.
+band with probability 2e-13, and 2e-8 at 0.8; it is less for more similar ones.
+Groups too large for a task are cut into blocks, and every pair of blocks is
+joined in a task of its own.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ SIGNATURE_BITS = 8192
 PAIRS_AT_ONCE = 200_000
 
 
-def shingle_sets(batch, n: int = SHINGLE_WORDS) -> list[np.ndarray]:
+def shingle_sets(batch, n: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of every text; A-Z count as a-z.
 
     A text of fewer than ``n`` words has one shingle, all its words; one
@@ -73,19 +73,21 @@ def sketch(items: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return bins
 
 
-def _profile(batches):
-    factors, names = random_words(ROWS, 3), random_words(BANDS, 4)
-    for batch in small_batches(batches):
-        sets = shingle_sets(batch)
-        marks = [np.array([mix(s + np.uint64(k)).sum(dtype=np.uint64) for s in sets]).view(np.int64) for k in (1, 2)]
-        keys = [mix((sketch(s).reshape(BANDS, ROWS) * factors).sum(1, dtype=np.uint64) ^ names).view(np.int64)
-                if len(s) else np.zeros(0, np.int64) for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(batch.schema.get_field_index("doc_id")),
-             pa.array([len(s) for s in sets], pa.int64()),
-             pa.array(marks[0]), pa.array(marks[1]),
-             pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate(keys))],
-            names=["doc_id", "n_shingles", "mark1", "mark2", "keys"])
+def _profile(shingle_words: int):
+    def run(batches):
+        factors, names = random_words(ROWS, 3), random_words(BANDS, 4)
+        for batch in small_batches(batches):
+            sets = shingle_sets(batch, shingle_words)
+            marks = [np.array([mix(s + np.uint64(k)).sum(dtype=np.uint64) for s in sets]).view(np.int64) for k in (1, 2)]
+            keys = [mix((sketch(s).reshape(BANDS, ROWS) * factors).sum(1, dtype=np.uint64) ^ names).view(np.int64)
+                    if len(s) else np.zeros(0, np.int64) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(batch.schema.get_field_index("doc_id")),
+                 pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(marks[0]), pa.array(marks[1]),
+                 pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate(keys))],
+                names=["doc_id", "n_shingles", "mark1", "mark2", "keys"])
+    return run
 
 
 class SignatureTree:
@@ -168,34 +170,39 @@ class SignatureTree:
         return found
 
 
-def _link(table: pa.Table) -> pa.Table:
-    """Links within each group of a task's rows ``(groups, doc_id, shingles)``."""
-    group = table["component"].to_numpy()
-    ids = table["doc_id"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-    order = np.argsort(group, kind="stable")
-    cuts = np.flatnonzero(np.diff(group[order])) + 1
-    pairs = []
-    for rows in np.split(order, cuts):
-        if len(rows) > 1:
-            pairs += [(ids[rows[a]], ids[rows[b]]) for a, b in SignatureTree([sets[r] for r in rows]).links(PERCENT)]
-    a, b = zip(*pairs) if pairs else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _link(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Links within each group of a task's rows ``(groups, doc_id, shingles)``."""
+        group = table["component"].to_numpy()
+        ids = table["doc_id"].to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        order = np.argsort(group, kind="stable")
+        cuts = np.flatnonzero(np.diff(group[order])) + 1
+        pairs = []
+        for rows in np.split(order, cuts):
+            if len(rows) > 1:
+                tree = SignatureTree([sets[r] for r in rows])
+                pairs += [(ids[rows[a]], ids[rows[b]]) for a, b in tree.links(percent)]
+        a, b = zip(*pairs) if pairs else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
 
 
-def _sets(batches):
-    for batch in small_batches(batches):
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(batch.schema.get_field_index(c)) for c in ("doc_id", "component", "blocks")]
-            + [pa.array([s.tobytes() for s in shingle_sets(batch)], pa.binary())],
-            names=["doc_id", "component", "blocks", "shingles"])
+def _sets(shingle_words: int):
+    def run(batches):
+        for batch in small_batches(batches):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(batch.schema.get_field_index(c)) for c in ("doc_id", "component", "blocks")]
+                + [pa.array([s.tobytes() for s in shingle_sets(batch, shingle_words)], pa.binary())],
+                names=["doc_id", "component", "blocks", "shingles"])
+    return run
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
-    A set holds the distinct four-word shingles of a lower-cased text.  Two
-    documents link when their overlap is at least 85 % of their union;
+    A set holds the distinct shingles of ``shingle_words`` words of a lower-cased
+    text.  Two documents link when their overlap is at least ``percent`` % of their union;
     ``component_id`` is the smallest ``doc_id`` that links reach.  Null and
     empty texts have no shingles and link with nothing.  Rows that share a
     ``doc_id`` are one vertex; a row without one has a null component.
@@ -203,8 +210,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     folder = fresh_folder(spark, "similar-documents")
-    docs.mapInArrow(_profile, "doc_id bigint, n_shingles bigint, mark1 bigint, mark2 bigint, "
-                              "keys array<bigint>").write.parquet(f"{folder}/profiles")
+    docs.mapInArrow(_profile(shingle_words), "doc_id bigint, n_shingles bigint, mark1 bigint, mark2 bigint, "
+                                             "keys array<bigint>").write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
     classes = profiles.where("n_shingles > 0 and doc_id is not null").groupBy("mark1", "mark2").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -222,14 +229,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     near = spark.read.parquet(f"{folder}/near")
     sets = docs.join(near, F.col("doc_id") == F.col("id")).select(
         "doc_id", "component", "blocks", "text").mapInArrow(
-        _sets, "doc_id bigint, component bigint, blocks int, shingles binary")
+        _sets(shingle_words), "doc_id bigint, component bigint, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(4096))).otherwise(F.col("component"))
     tasks = (sets.withColumns({"own": own, "bundle": bundle, "large": F.col("blocks") > 1})
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")}))
     links = tasks.select("large", "bundle", "x", "y", "component", "doc_id", "shingles").groupBy(
-        "large", "bundle", "x", "y").applyInArrow(_link, "a bigint, b bigint")
+        "large", "bundle", "x", "y").applyInArrow(_link(percent), "a bigint, b bigint")
     own_class = profiles.select("doc_id", "n_shingles", "mark1", "mark2").join(
         classes.where("first < last"), ["mark1", "mark2"], "left").select(
         "doc_id", "n_shingles",
@@ -243,7 +250,7 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents(read_table(spark, folder, "documents"))
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` without the documents that link to one with a smaller id."""
-    copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    copies = similar_documents(docs, shingle_words, percent).where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
