@@ -8,7 +8,7 @@ Tasks align their own pages first, so a host with a third of all pages sends
 one wrapper for each batch of them.
 
 The wrapper's slots within the article, or outside menus, adverts and the like
-where a host marks no article, are its main text.
+on pages that mark no article, are the main text.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ APART = set("head title nav aside footer form button select menu dialog".split()
 APART_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer "
                   "menu nav navigation newsletter notice popup promo related share sidebar social sponsored "
                   "subscribe widget".split())
-# pages of a host on which a slot must read the same to count as part of the template
+# distinct pages of a host on which a slot must read the same to count as part of the template
 TEMPLATE_PAGES = 5
 
 
@@ -158,24 +158,33 @@ def slots(wrapper: list) -> list[str]:
     return list(dict.fromkeys(found))
 
 
-def main_slots(wrapper: list, texts: dict[str, list[int]]) -> list[str]:
+def in_article(path: str) -> bool:
+    return any(label.split(".")[0] in ARTICLE for label in path.split("/"))
+
+
+def some_pages(*marks: list[int]) -> list[int]:
+    """As many distinct pages as it takes to know a template."""
+    return sorted(set().union(*marks))[:TEMPLATE_PAGES]
+
+
+def main_slots(wrapper: list, texts: dict[str, list]) -> list[str]:
     """Paths of the slots that hold main text.
 
-    ``texts`` has the least and largest text hash and the number of texts of
-    each path; they show which slots read the same on all pages.
+    ``texts`` has the least and largest text hash of each path and some distinct
+    pages that have it; they show which slots read the same on all pages.
     """
-    inside, outside = [], []
+    found = []
     for path in slots(wrapper):
         labels = [label.split(".") for label in path.split("/")]
         if any(label[0] in APART or APART_WORDS.intersection(label[1:]) for label in labels):
             continue
-        if any(label[0] in ARTICLE for label in labels):
-            inside.append(path)
+        if in_article(path):
+            found.append(path)
         elif not any(label[0] == "header" for label in labels):
-            low, high, n = texts.get(path, (0, 1, 0))
-            if low != high or n < TEMPLATE_PAGES:
-                outside.append(path)
-    return inside or outside
+            low, high, pages = texts.get(path, (0, 1, ()))
+            if low != high or len(pages) < TEMPLATE_PAGES:
+                found.append(path)
+    return found
 
 
 def _wrappers(batches):
@@ -188,10 +197,12 @@ def _wrappers(batches):
             paths = [path for path, _ in found]
             # a page with the blocks of an earlier one in the same order of first use adds nothing
             shapes.setdefault(tuple(dict.fromkeys(paths)), paths)
-            for path, text in found:
-                mark = zlib.crc32(text.encode("utf-8", "replace"))
-                low, high, n = texts.get(path, (mark, mark, 0))
-                texts[path] = (min(low, mark), max(high, mark), n + 1)
+            marks = [zlib.crc32(text.encode("utf-8", "replace")) for _, text in found]
+            # copies of a page count once
+            own = [zlib.crc32(repr(marks).encode())]
+            for path, mark in zip(paths, marks):
+                low, high, pages = texts.get(path, (mark, mark, own))
+                texts[path] = (min(low, mark), max(high, mark), some_pages(pages, own))
         rows = [(host, json.dumps(reduce(align, map(as_wrapper, shapes.values()))), json.dumps(texts))
                 for host, (shapes, texts) in hosts.items()]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)],
@@ -202,9 +213,9 @@ def _rules(parts: pd.DataFrame) -> pd.DataFrame:
     """The slots of a host's main text, from the wrappers of all its batches."""
     wrapper = reduce(align, map(json.loads, parts["wrapper"]))
     texts: dict[str, tuple] = {}
-    for path, (low, high, n) in (item for part in parts["texts"] for item in json.loads(part).items()):
-        old = texts.get(path, (low, high, 0))
-        texts[path] = (min(old[0], low), max(old[1], high), old[2] + n)
+    for path, (low, high, pages) in (item for part in parts["texts"] for item in json.loads(part).items()):
+        old = texts.get(path, (low, high, pages))
+        texts[path] = (min(old[0], low), max(old[1], high), some_pages(old[2], pages))
     return pd.DataFrame({"site": parts["host"].iloc[:1], "slots": [main_slots(wrapper, texts)]})
 
 
@@ -228,7 +239,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         for page, slots_used in zip(batch.column(names.index("html")).to_pylist(),
                                     batch.column(names.index("slots")).to_pylist()):
             use = set(slots_used or ())
-            texts.append("\n".join(text for path, text in blocks(page or "") if path in use))
+            found = [(path, text) for path, text in blocks(page or "") if path in use]
+            texts.append("\n".join([text for path, text in found if in_article(path)] or [text for _, text in found]))
         return [pa.array(texts, pa.string())]
 
     return add_columns(pages.join(rules, host == F.col("site"), "left"), "text string", extract, "html").drop(
