@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +35,10 @@ END_OF_TEXT = 0
 # how the vocabulary's tokenizer cuts a text before it merges bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# characters of white space in a row that the tokenizer of ranks is not given
+LONG_SPACE = 10_000
+LONG_SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
 
 @lru_cache(maxsize=1)
 def tokenizer(path: str) -> tiktoken.Encoding:
@@ -41,6 +48,30 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=1)
+def full_tokenizer(path: str) -> tokenizers.Tokenizer:
+    """The tokenizer with special tokens, from the ``.json`` file beside the file of ranks."""
+    return tokenizers.Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def encoder(path: str) -> Callable[[str], np.ndarray]:
+    """The function that gives the token ids of a text.
+
+    The tokenizer of ranks is several times as fast, but knows no special
+    tokens and fails on very long white space.  Texts with either go to the
+    full one; the ids of all others are the same.
+    """
+    fast, full = tokenizer(path), full_tokenizer(path)
+    special = [token.content for token in full.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> np.ndarray:
+        if any(token in text for token in special) or len(text) >= LONG_SPACE and LONG_SPACES.search(text):
+            return np.array(full.encode(text, add_special_tokens=False).ids, np.uint32)
+        return fast.encode_to_numpy(text, disallowed_special=())
+
+    return encode
+
+
 def cut(tokens: int, limit: int) -> list[tuple[int, int]]:
     """``(start, length)`` of a document's pieces; only the first may be short."""
     first = (tokens - 1) % limit + 1
@@ -49,13 +80,13 @@ def cut(tokens: int, limit: int) -> list[tuple[int, int]]:
 
 def _pieces(path: str, limit: int):
     def run(batches):
-        encode = tokenizer(path).encode_to_numpy
+        encode = encoder(path)
         seen = np.zeros(limit + 1, np.int64)
         part = TaskContext.get().partitionId()
         for batch in small_batches(batches):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encode(text or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+                ids = np.append(encode(text or ""), END_OF_TEXT).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), limit)):
                     rows.append((doc, piece, start, length, zlib.crc32(ids[start:start + length].tobytes()),
                                  part, seen[length]))
