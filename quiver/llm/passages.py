@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quiver.llm.words import buffer, run_hashes, small_batches, split_words
+from quiver.session import written
 from quiver.sources.tables import read_table
 
 WINDOW_WORDS = 20
@@ -90,8 +91,8 @@ def locate(words, at: np.ndarray) -> np.ndarray:
 def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
     """Windows of a shard that may repeat: the first of each, and spans known to repeat one here."""
     none = np.zeros(0, np.int64)
-    out = {"window": none, "doc_id": none, "start": none, "stop": none, "repeats": none.astype(bool)}
-    docs = docs.combine_chunks().sort_by("doc_id") if docs.num_rows else docs
+    out = {"window": none, "doc_id": none, "row_key": none, "start": none, "stop": none, "repeats": none.astype(bool)}
+    docs = docs.combine_chunks().sort_by([("doc_id", "ascending"), ("row_key", "ascending")]) if docs.num_rows else docs
     if docs.num_rows and phrases.num_rows:
         words = split_words(*buffer(docs["text"].combine_chunks()))
         start, named, hashes = windows(words)
@@ -100,18 +101,19 @@ def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
             here = locate(words, np.unique(named[known]))[named]
             start = start[here]
             window = run_hashes(words.hash, WINDOW_WORDS)[start].view(np.int64)
-            doc = docs["doc_id"].to_numpy()[words.doc[start]]
+            doc, key = (docs[c].to_numpy()[words.doc[start]] for c in ("doc_id", "row_key"))
             begin = np.searchsorted(words.doc, words.doc[start])
             place = start - begin
             # rows are in order of document and start, so the first of each is the earliest
             _, first, code = np.unique(window, return_index=True, return_inverse=True)
-            later = (doc != doc[first][code]) | (place != place[first][code])
+            later = (doc != doc[first][code]) | (key != key[first][code]) | (place != place[first][code])
             spans = np.flatnonzero(later)
             cut = np.flatnonzero(np.diff(start[spans]) > 1) + 1 if len(spans) else none
             cut = np.union1d(cut, np.flatnonzero(np.diff(words.doc[start[spans]])) + 1).astype(np.int64)
             heads = spans[np.r_[0, cut]] if len(spans) else none
             tails = spans[np.r_[cut - 1, len(spans) - 1]] if len(spans) else none
             out = {"window": np.r_[window[first], window[heads]], "doc_id": np.r_[doc[first], doc[heads]],
+                   "row_key": np.r_[key[first], key[heads]],
                    "start": np.r_[place[first], place[heads]],
                    "stop": np.r_[place[first], place[tails]] + WINDOW_WORDS,
                    "repeats": np.r_[np.zeros(len(first), bool), np.ones(len(heads), bool)]}
@@ -126,9 +128,11 @@ def _without(docs: pa.Table, spans: pa.Table) -> pa.Table:
     edges = np.searchsorted(words.doc, np.arange(len(ids) + 1))
     cover = np.zeros(len(words.doc) + 1, np.int64)
     if spans.num_rows:
-        order = np.argsort(ids, kind="stable")
-        owner = spans["doc_id"].to_numpy()
-        low, high = (np.searchsorted(ids[order], owner, side=s) for s in ("left", "right"))
+        keys = {c: np.r_[docs[c].to_numpy(), spans[c].to_numpy()] for c in ("doc_id", "row_key")}
+        code = pd.DataFrame(keys).groupby(list(keys), sort=False).ngroup().to_numpy()
+        code, owner = code[:len(ids)], code[len(ids):]
+        order = np.argsort(code, kind="stable")
+        low, high = (np.searchsorted(code[order], owner, side=s) for s in ("left", "right"))
         each = np.repeat(np.arange(len(owner)), high - low)
         row = order[np.arange(len(each)) - np.repeat(np.cumsum(high - low) - high, high - low)]
         for column, step in (("start", 1), ("stop", -1)):
@@ -158,22 +162,25 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     document with a smaller ``doc_id``, or earlier in its own.  Windows are
     judged on the input.  The words left are joined by one space.  Null and
     empty texts have no words.  Rows that share a ``doc_id`` count as one
-    document and lose the same words; rows without one come last.
+    document and lose the same words.  Rows without one come last, each a
+    document of its own; they are written once, so that their keys stay the same.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-size // SHARD_BYTES))
-    docs = docs.select(
-        F.col("doc_id").cast("bigint").alias("given_id"), "text",
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("doc_id")).withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("given_id"), "text")
+    nameless = written(docs.where("given_id is null").withColumn(
+        "row_key", F.monotonically_increasing_id() + 1), "texts-without-id")
+    docs = docs.where("given_id is not null").withColumn("row_key", F.lit(0).cast("bigint")).unionByName(nameless)
+    shard = F.pmod(F.xxhash64("doc_id", "row_key"), F.lit(shards)).cast("int").alias("shard")
+    docs = docs.withColumn("doc_id", F.coalesce("given_id", F.lit(2**63 - 1))).select("*", shard)
     phrases = docs.select("shard", "text").mapInArrow(_phrases, "phrase bigint, shard int, n bigint")
     phrases = phrases.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(
         _recurring, "phrase bigint, shard int")
     found = docs.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(
-        _candidates, "window bigint, doc_id bigint, start bigint, stop bigint, repeats boolean")
-    order = Window.partitionBy("window", "repeats").orderBy("doc_id", "start")
+        _candidates, "window bigint, doc_id bigint, row_key bigint, start bigint, stop bigint, repeats boolean")
+    order = Window.partitionBy("window", "repeats").orderBy("doc_id", "row_key", "start")
     spans = found.withColumn("place", F.rank().over(order)).where("repeats or place > 1").select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), "doc_id", "start", "stop")
+        shard, "doc_id", "row_key", "start", "stop")
     return docs.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(
         _without, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
 
