@@ -1,14 +1,14 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
-A wrapper is a regular expression without alternatives over a host's block
-tags and text slots.  It starts as the first page and is aligned with one page
-after the other: blocks that only one side has become optional, equal
-neighbours become a repeated group (RoadRunner, Crescenzi et al., VLDB 2001).
-Tasks align their own pages first, so a host with a third of all pages sends
-one wrapper for each batch of them.
-
-The wrapper's slots within the article, or outside menus, adverts and the like
-on pages that mark no article, are the main text.
+A wrapper lists the text slots of a host's pages.  A slot is a path of block
+tags and a number: the first text at that path on a page, the second, and so on,
+so every item of a menu has a slot of its own.  A slot that reads the same on all
+distinct pages that have it belongs to the template; one that varies is content.
+Tasks read their own pages first, so a host with a third of all pages sends one
+wrapper for each batch of them.
+
+The main text of a page is its article.  On a page that marks none, it is the
+content outside menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ import html
 import json
 import re
 import zlib
-from difflib import SequenceMatcher
-from functools import reduce
+from collections import Counter
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -89,134 +89,64 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return found
 
 
-# A wrapper node is [label, flags, children]; flags: "?" optional, "+" repeated.
-# A text slot has the label "#".
-
-def fold(nodes: list) -> list:
-    """Equal neighbours, single or in groups of up to four, as one repeated group."""
-    for size in range(1, 5):
-        done: list = []
-        for node in nodes:
-            done.append(node)
-            last, before = done[-size:], done[-2 * size:-size]
-            if len(before) == size and [n[0] for n in last] == [n[0] for n in before]:
-                done[-2 * size:] = [align(a, b, "+") for a, b in zip(before, last)]
-        nodes = done
-    return nodes
-
-
-def align(a: list, b: list, flags: str = "") -> list:
-    """The wrapper node of two nodes with the same label."""
-    flags = "".join(sorted({*a[1], *b[1], *flags}))
-    if a[2] == b[2]:
-        return [a[0], flags, a[2]]
-    children = []
-    same = SequenceMatcher(None, [n[0] for n in a[2]], [n[0] for n in b[2]], autojunk=False)
-    for kind, i, i2, j, j2 in same.get_opcodes():
-        if kind == "equal":
-            children += [align(x, y) for x, y in zip(a[2][i:i2], b[2][j:j2])]
-        else:
-            children += [[n[0], "".join(sorted({*n[1], "?"})), n[2]] for n in a[2][i:i2] + b[2][j:j2]]
-    return [a[0], flags, fold(children)]
-
-
-def as_wrapper(paths: list[str]) -> list:
-    """The wrapper of a single page with text blocks at ``paths``."""
-    root: list = ["", "", []]
-    trail, last = [root], []
-    for path in paths:
-        labels = path.split("/")
-        shared = 0
-        while shared < min(len(labels), len(last)) and labels[shared] == last[shared] and (
-                shared + 1 < len(labels)):
-            shared += 1
-        del trail[shared + 1:]
-        for label in labels[shared:]:
-            trail[-1][2].append([label, "", []])
-            trail.append(trail[-1][2][-1])
-        trail[-1][2].append(["#", "", []])
-        last = labels
-
-    def folded(node: list) -> list:
-        return [node[0], node[1], fold([folded(n) for n in node[2]])]
-
-    return folded(root)
-
-
-def slots(wrapper: list) -> list[str]:
-    """Paths of a wrapper's text slots."""
-    found = []
-
-    def walk(node: list, path: tuple) -> None:
-        for child in node[2]:
-            if child[0] == "#":
-                found.append("/".join(path))
-            else:
-                walk(child, (*path, child[0]))
-
-    walk(wrapper, ())
-    return list(dict.fromkeys(found))
-
-
-def in_article(path: str) -> bool:
-    return any(label.split(".")[0] in ARTICLE for label in path.split("/"))
-
-
-def some_pages(*marks: list[int]) -> list[int]:
-    """As many distinct pages as it takes to know a template."""
-    return sorted(set().union(*marks))[:TEMPLATE_PAGES]
-
-
-def main_slots(wrapper: list, texts: dict[str, list]) -> list[str]:
-    """Paths of the slots that hold main text.
-
-    ``texts`` has the least and largest text hash of each path and some distinct
-    pages that have it; they show which slots read the same on all pages.
+@lru_cache(maxsize=10_000)
+def part_of_page(path: str) -> str:
+    """``article``, ``apart`` (menus, adverts and the like) or ``page``."""
+    labels = [label.split(".") for label in path.split("/")]
+    if any(label[0] in APART or APART_WORDS.intersection(label[1:]) for label in labels):
+        return "apart"
+    if any(label[0] in ARTICLE for label in labels):
+        return "article"
+    return "apart" if any(label[0] == "header" for label in labels) else "page"
+
+
+def slots(found: list[tuple[str, str]]) -> list[str]:
+    """The slot of each of a page's text blocks: its path and its number there."""
+    seen: Counter = Counter()
+    names = []
+    for path, _ in found:
+        names.append(f"{path}#{seen[path]}")
+        seen[path] += 1
+    return names
+
+
+def merge(wrapper: dict[str, list], other: dict[str, list]) -> None:
+    """Add another wrapper's slots.
+
+    A slot has the hash of its text and some distinct pages that have it, or
+    nothing once its text varies.
     """
-    found = []
-    for path in slots(wrapper):
-        labels = [label.split(".") for label in path.split("/")]
-        if any(label[0] in APART or APART_WORDS.intersection(label[1:]) for label in labels):
-            continue
-        if in_article(path):
-            found.append(path)
-        elif not any(label[0] == "header" for label in labels):
-            low, high, pages = texts.get(path, (0, 1, ()))
-            if low != high or len(pages) < TEMPLATE_PAGES:
-                found.append(path)
-    return found
+    for slot, new in other.items():
+        old = wrapper.setdefault(slot, new)
+        if old is not new:
+            same = old and new and old[0] == new[0]
+            wrapper[slot] = [old[0], sorted({*old[1], *new[1]})[:TEMPLATE_PAGES]] if same else []
 
 
 def _wrappers(batches):
-    """For each batch and host: the wrapper of its pages and the text hashes of its slots."""
+    """For each batch and host: the wrapper of its pages."""
     for batch in small_batches(batches, "html", 8_000_000):
-        hosts: dict[str, tuple[dict, dict]] = {}
+        hosts: dict[str, dict[str, list]] = {}
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            shapes, texts = hosts.setdefault(host, ({}, {}))
             found = blocks(page or "")
-            paths = [path for path, _ in found]
-            # a page with the blocks of an earlier one in the same order of first use adds nothing
-            shapes.setdefault(tuple(dict.fromkeys(paths)), paths)
             marks = [zlib.crc32(text.encode("utf-8", "replace")) for _, text in found]
             # copies of a page count once
-            own = [zlib.crc32(repr(marks).encode())]
-            for path, mark in zip(paths, marks):
-                low, high, pages = texts.get(path, (mark, mark, own))
-                texts[path] = (min(low, mark), max(high, mark), some_pages(pages, own))
-        rows = [(host, json.dumps(reduce(align, map(as_wrapper, shapes.values()))), json.dumps(texts))
-                for host, (shapes, texts) in hosts.items()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)],
-                                         names=["host", "wrapper", "texts"])
-
-
-def _rules(parts: pd.DataFrame) -> pd.DataFrame:
-    """The slots of a host's main text, from the wrappers of all its batches."""
-    wrapper = reduce(align, map(json.loads, parts["wrapper"]))
-    texts: dict[str, tuple] = {}
-    for path, (low, high, pages) in (item for part in parts["texts"] for item in json.loads(part).items()):
-        old = texts.get(path, (low, high, pages))
-        texts[path] = (min(old[0], low), max(old[1], high), some_pages(old[2], pages))
-    return pd.DataFrame({"site": parts["host"].iloc[:1], "slots": [main_slots(wrapper, texts)]})
+            own = zlib.crc32(repr(marks).encode())
+            merge(hosts.setdefault(host, {}), {
+                slot: [mark, [own]] for slot, mark, (path, _) in zip(slots(found), marks, found)
+                if part_of_page(path) == "page"})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(hosts), pa.string()), pa.array(map(json.dumps, hosts.values()), pa.string())],
+            names=["host", "wrapper"])
+
+
+def _templates(parts: pd.DataFrame) -> pd.DataFrame:
+    """The slots of a host's template, from the wrappers of all its batches."""
+    wrapper: dict[str, list] = {}
+    for part in parts["wrapper"]:
+        merge(wrapper, json.loads(part))
+    template = [slot for slot, seen in wrapper.items() if seen and len(seen[1]) >= TEMPLATE_PAGES]
+    return pd.DataFrame({"site": parts["host"].iloc[:1], "template": [template]})
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -229,22 +159,24 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     path = fresh_folder(pages.sparkSession, "wrappers")
     pages.select(host.alias("host"), "html").mapInArrow(
-        _wrappers, "host string, wrapper string, texts string").groupBy("host").applyInPandas(
-        _rules, "site string, slots array<string>").write.parquet(path)
+        _wrappers, "host string, wrapper string").groupBy("host").applyInPandas(
+        _templates, "site string, template array<string>").write.parquet(path)
     # the written table's size tells Spark whether it can be broadcast
     rules = pages.sparkSession.read.parquet(path)
 
     def extract(batch):
         texts, names = [], batch.schema.names
-        for page, slots_used in zip(batch.column(names.index("html")).to_pylist(),
-                                    batch.column(names.index("slots")).to_pylist()):
-            use = set(slots_used or ())
-            found = [(path, text) for path, text in blocks(page or "") if path in use]
-            texts.append("\n".join([text for path, text in found if in_article(path)] or [text for _, text in found]))
+        for page, template in zip(batch.column(names.index("html")).to_pylist(),
+                                    batch.column(names.index("template")).to_pylist()):
+            found, template = blocks(page or ""), set(template or ())
+            article = [text for path, text in found if part_of_page(path) == "article"]
+            texts.append("\n".join(article or [
+                text for slot, (path, text) in zip(slots(found), found)
+                if part_of_page(path) == "page" and slot not in template]))
         return [pa.array(texts, pa.string())]
 
     return add_columns(pages.join(rules, host == F.col("site"), "left"), "text string", extract, "html").drop(
-        "site", "slots")
+        "site", "template")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,3 +20,9 @@ def test_pages_with_and_without_article_on_a_host(spark):
 def test_copies_of_a_page_keep_their_text(spark):
     found = texts(spark, [("http://copies.example/", "<div>The only text</div>")] * 12)
     assert set(found.values()) == {"The only text"}
+
+
+def test_menus_without_telling_names_are_template(spark):
+    menu = "<div class=x1><ul><li>Home<li>News<li>Contact</ul></div>"
+    found = texts(spark, [("http://menu.example/", f"{menu}<div class=x2><ul><li>Item {i}<li>More {i}</ul></div>") for i in range(9)])
+    assert found == {i: f"Item {i}\nMore {i}" for i in range(9)}
