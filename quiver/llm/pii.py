@@ -1,8 +1,8 @@
 """Personal data in texts: known formats, and identifiers found by their context.
 
 E-mail and IP addresses, card and phone numbers are found by pattern.  They are
-the seeds of a bootstrap: the labels before them ("call: ", "account no: ")
-become lexical patterns.  Patterns and the identifiers they introduce form a
+the seeds of a bootstrap: the one to three words before them ("account no: ",
+"call me on ") become lexical patterns.  Patterns and the identifiers they introduce form a
 graph; a few rounds of scoring pass confidence from known identifiers to
 patterns and on to unknown ones.  Identifiers behind trusted patterns are
 personal data too, whatever their format.
@@ -25,9 +25,10 @@ IP = r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
-# up to two words, the last with a colon or the like, and an identifier with a digit
-LABELLED = r"(?:[\p{L}]++[\x20])?[\p{L}]++[:#=][\x20]?(?=[^\s0-9]*+[0-9])(?:\+?[0-9(][\x20().0-9-]{7,}[0-9]|[^\s,;]{5,})"
-LABEL = r"^((?:[\p{L}]++[\x20])?[\p{L}]++[:#=])"
+# up to three words, and an identifier with a digit; a space may lack only after a colon or the like
+WORD = r"\p{L}[^\s0-9]*+\x20"
+LABEL = rf"(?<!\p{{L}})((?:{WORD}){{0,2}}(?:{WORD}|\p{{L}}++[:#=]))"
+LABELLED = LABEL + r"(?=[^\s0-9]*+[0-9])(?:\+?[0-9(][\x20().0-9-]{7,}[0-9]|[^\s,;]{4,}[^\s,;.!?])"
 ROUNDS = 3
 LEAST_CONFIDENCE = 0.8
 # a pattern is judged as if it had introduced this many unknown identifiers more
@@ -59,14 +60,17 @@ def trusted_labels(mentions: DataFrame) -> DataFrame:
 
     A label's confidence is the mean score of its identifiers, less some doubt
     for rare ones; an identifier's is 1 if it is known and else that of its
-    best label.
+    best label.  Words of running text pass on their confidence only once they are
+    trusted, or common ones would raise their own.
     """
+    passed_on = F.when((F.col("confidence") >= LEAST_CONFIDENCE) | F.col("label").rlike("[:#=]$"),
+                       F.col("confidence")).otherwise(0.0)
     edges = mentions.groupBy("label", "identifier").agg(F.max(F.col("known").cast("double")).alias("known"))
     scored = edges.withColumn("score", F.col("known"))
     for step in range(ROUNDS):
         labels = scored.groupBy("label").agg((F.sum("score") / (F.count("*") + DOUBT)).alias("confidence"))
         if step < ROUNDS - 1:
-            best = edges.join(labels, "label").groupBy("identifier").agg(F.max("confidence").alias("best"))
+            best = edges.join(labels, "label").groupBy("identifier").agg(F.max(passed_on).alias("best"))
             scored = edges.join(best, "identifier").withColumn("score", F.greatest("known", "best"))
     return labels.where(F.col("confidence") >= LEAST_CONFIDENCE).select("label")
 
@@ -74,16 +78,20 @@ def trusted_labels(mentions: DataFrame) -> DataFrame:
 def labelled_identifiers(docs: DataFrame) -> DataFrame:
     """``(id, mark, extra)``: spans behind trusted labels, by ``doc_id`` and a hash of the text."""
     text = F.col("text")
-    labelled = with_base_spans(docs.select("doc_id", "text").where(
-        (text.contains(":") | text.contains("=") | text.contains("#")) & text.rlike("[0-9]") & text.rlike(LABELLED)))
+    labelled = with_base_spans(docs.select("doc_id", "text").where(text.rlike("[0-9]")))
     labelled = with_matches(labelled, {"context": (LABELLED, F.lit(True))})
     path = fresh_folder(docs.sparkSession, "labelled-identifiers")
     labelled.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark"), "base",
                     F.explode("context").alias("span")).select(
-        "id", "mark", F.lower(F.regexp_extract("span.text", LABEL, 1)).alias("label"),
-        F.regexp_replace("span.text", LABEL + r"[\x20]?", "").alias("identifier"),
-        F.col("span.end").alias("end"), overlaps(F.col("span"), F.col("base")).alias("known")).write.parquet(path)
-    mentions = docs.sparkSession.read.parquet(path)
+        "id", "mark", F.regexp_extract("span.text", "^" + LABELLED, 1).alias("before"), "span", "base").select(
+        "id", "mark", F.split(F.lower(F.rtrim("before")), r"\x20").alias("words"),
+        F.expr("substring(span.text, char_length(before) + 1)").alias("identifier"),
+        F.col("span.end").alias("end"), "span", "base").select(
+        "id", "mark", "words", "identifier", "end", overlaps(F.struct(
+            (F.col("end") - F.char_length("identifier")).alias("start"), "end"), F.col("base")).alias("known")).write.parquet(path)
+    # the last word before an identifier, the last two and the last three
+    mentions = docs.sparkSession.read.parquet(path).withColumn("label", F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("words")), lambda n: F.array_join(F.slice("words", -n, n), " ")))).drop("words")
     span = F.struct((F.col("end") - F.char_length("identifier")).alias("start"), F.lit(len(KINDS)).alias("rank"), "end",
                     F.lit("identifier").alias("kind"), F.col("identifier").alias("text"))
     return mentions.where("not known").join(trusted_labels(mentions), "label").groupBy("id", "mark").agg(
