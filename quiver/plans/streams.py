@@ -18,6 +18,7 @@ from quiver.sources import files
 from quiver.sources.tables import table_path
 from quiver.streaming import jobs as streams
 from quiver.streaming.store import BatchLogTable
+from quiver.streaming.triangles import triangle_counts_stream
 
 STREAMING_HOURLY_FOLLOWS_SQL = """select user_id as id, date_trunc('hour', timezone('UTC', followed_at)) as window_start,
   count(*) as follows from follows
@@ -95,6 +96,14 @@ def streaming_follows_watermark(spark: SparkSession, folder: str, work_dir: str
         "id BIGINT, window_start TIMESTAMP, follows BIGINT")
 
 
+def streaming_triangle_counts(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Follow triangles on each account, kept current over ``follows`` read as a stream."""
+    table, checkpoint = _folders(spark, work_dir, "stream-triangles")
+    source = read_stream(spark, table_path(folder, "follows"), FOLLOW_SCHEMA)
+    _finish(triangle_counts_stream(source, table, checkpoint))
+    return BatchLogTable(spark, table, ["id"]).read("id BIGINT, triangles BIGINT")
+
+
 def streaming_last_token_counts(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Running counts of line-ending tokens over ``posts`` read as a stream."""
     table, checkpoint = _folders(spark, work_dir, "stream-last-tokens")
