@@ -1,14 +1,14 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
-A wrapper lists the text slots of a host's pages.  A slot is a path of block
-tags and a number: the first text at that path on a page, the second, and so on,
-so every item of a menu has a slot of its own.  A slot that reads the same on all
-distinct pages that have it belongs to the template; one that varies is content.
-Tasks read their own pages first, so a host with a third of all pages sends one
-wrapper for each batch of them.
-
-The main text of a page is its article.  On a page that marks none, it is the
-content outside menus, adverts and the like.
+A host's wrapper (see :mod:`quiver.llm.wrappers`) tells which texts of its pages
+belong together.  A slot whose texts come again on many distinct pages belongs to the
+template, as does a text that most pages have in a slot.  The rest is content,
+even where some of it repeats.  Tasks
+align their own pages first, so a host with a third of all pages sends one wrapper for
+each batch of them.
+
+The main text of a page is its article.  Where a page marks none, or one that is short
+beside the rest, it is the content outside menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -17,16 +17,17 @@ import html
 import json
 import re
 import zlib
-from collections import Counter
-from functools import lru_cache
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.llm import wrappers as wrappers_of
 from quiver.llm.words import add_columns, small_batches
-from quiver.session import fresh_folder
+from quiver.session import fresh_folder, written
 from quiver.sources.tables import read_table
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea)\b.*?(?:</\1\s*>|\Z)"""
@@ -42,23 +43,47 @@ APART = set("head title nav aside footer form button select menu dialog".split()
 APART_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer "
                   "menu nav navigation newsletter notice popup promo related share sidebar social sponsored "
                   "subscribe widget".split())
-# distinct pages of a host on which a slot must read the same to count as part of the template
+# whose class names say nothing about the text inside
+WHOLE = {"html", "body", "main", "article"}
+# an element around one of these holds the page's own text, whatever its class
+OWN = {"main", "article", "h1"}
+# distinct pages of a host on which a text must be to count as part of the template
 TEMPLATE_PAGES = 5
+# a text is template if so many of its slot's texts are on that many pages, or itself on so many of the slot's pages
+TEMPLATE_SHARE = 0.75
+# an article is passed over for the rest of the page when that has so many times its text
+LARGER = 2
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """``(path, text)`` of every text block in page order.
+class Block(NamedTuple):
+    """A text block: its token (see :mod:`quiver.llm.wrappers`), text, and ``article``, ``apart`` or ``page``."""
 
-    The path names the open block elements with their classes.  Inline markup
-    does not end a block.  Character references are decoded, and white space
-    is one space.
+    token: str
+    text: str
+    part: str
+
+
+class Element:
+    """An open element; ``apart`` says that its class, id or role names a menu, an advert or the like."""
+
+    def __init__(self, tag: str, words: set[str]):
+        self.tag, self.apart = tag, tag not in WHOLE and not APART_WORDS.isdisjoint(words)
+        self.label = ".".join([tag, *sorted(words)])
+
+
+def blocks(page: str) -> list[Block]:
+    """The text blocks of a page in order.
+
+    Inline markup does not end a block.  Character references are decoded, and
+    white space is one space.  What an element's class says is not believed if
+    the element holds the article or main heading, or all text that is left.
     """
     found, open_tags, text, at = [], [], [], 0
 
     def close_block() -> None:
         words = " ".join("".join(text).split())
         if words:
-            found.append(("/".join(label for _, label in open_tags), words))
+            found.append((tuple(open_tags), words))
         text.clear()
 
     for m in MARKUP.finditer(page):
@@ -71,82 +96,122 @@ def blocks(page: str) -> list[tuple[str, str]]:
             text.append(" ")
             continue
         marks = " ".join(a or b or c for a, b, c in MARKS.findall(m[4])).lower() if "=" in m[4] else ""
-        apart = marks and APART_WORDS.intersection(re.split(r"[^a-z]+", marks))
-        if name in INLINE and not apart and (not m[2] or all(tag != name for tag, _ in open_tags)):
+        words = set(re.findall("[a-z]+", marks))
+        names = [element.tag for element in open_tags]
+        if name in INLINE and APART_WORDS.isdisjoint(words) and (not m[2] or name not in names):
             continue
         close_block()
-        names = [tag for tag, _ in open_tags]
         if m[2]:
             if name in names:
                 del open_tags[len(names) - 1 - names[::-1].index(name):]
         elif name not in EMPTY:
             if name in ENDS_ITSELF and name in names[-3:]:
                 del open_tags[len(names) - 1 - names[::-1].index(name):]
-            label = name + "".join("." + w for w in sorted(set(re.split(r"[^a-z]+", marks)) - {""}))
-            open_tags.append((name, label))
+            if name in OWN:
+                for element in open_tags:
+                    element.apart = False
+            open_tags.append(Element(name, words))
     text.append(html.unescape(page[at:]))
     close_block()
-    return found
 
+    def part(elements: tuple[Element, ...], believed: bool = True) -> str:
+        tags = {element.tag for element in elements}
+        if tags & APART or believed and any(element.apart for element in elements):
+            return "apart"
+        return "article" if tags & ARTICLE else "apart" if "header" in tags else "page"
 
-@lru_cache(maxsize=10_000)
-def part_of_page(path: str) -> str:
-    """``article``, ``apart`` (menus, adverts and the like) or ``page``."""
-    labels = [label.split(".") for label in path.split("/")]
-    if any(label[0] in APART or APART_WORDS.intersection(label[1:]) for label in labels):
-        return "apart"
-    if any(label[0] in ARTICLE for label in labels):
-        return "article"
-    return "apart" if any(label[0] == "header" for label in labels) else "page"
+    parts = [part(elements) for elements, _ in found]
+    if all(p == "apart" for p in parts):
+        parts = [part(elements, believed=False) for elements, _ in found]
+    done, before = [], ()
+    for (elements, words), p in zip(found, parts):
+        new = sum(element not in before for element in elements)
+        done.append(Block(f"{'/'.join(element.label for element in elements)}+{new}", words, p))
+        before = elements
+    return done
 
 
-def slots(found: list[tuple[str, str]]) -> list[str]:
-    """The slot of each of a page's text blocks: its path and its number there."""
-    seen: Counter = Counter()
-    names = []
-    for path, _ in found:
-        names.append(f"{path}#{seen[path]}")
-        seen[path] += 1
-    return names
+def _mark(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace"))
 
 
-def merge(wrapper: dict[str, list], other: dict[str, list]) -> None:
-    """Add another wrapper's slots.
+def _slots(wrapper: str, found: list[Block]) -> list[int]:
+    """The slot of its host's wrapper that each block fills."""
+    return wrappers_of.slots(_wrapper(wrapper), tuple(block.token for block in found))
 
-    A slot has the hash of its text and some distinct pages that have it, or
-    nothing once its text varies.
-    """
-    for slot, new in other.items():
-        old = wrapper.setdefault(slot, new)
-        if old is not new:
-            same = old and new and old[0] == new[0]
-            wrapper[slot] = [old[0], sorted({*old[1], *new[1]})[:TEMPLATE_PAGES]] if same else []
+
+def _columns(batch, *names: str) -> list[list]:
+    return [batch.column(batch.schema.get_field_index(name)).to_pylist() for name in names]
 
 
 def _wrappers(batches):
     """For each batch and host: the wrapper of its pages."""
     for batch in small_batches(batches, "html", 8_000_000):
-        hosts: dict[str, dict[str, list]] = {}
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            found = blocks(page or "")
-            marks = [zlib.crc32(text.encode("utf-8", "replace")) for _, text in found]
-            # copies of a page count once
-            own = zlib.crc32(repr(marks).encode())
-            merge(hosts.setdefault(host, {}), {
-                slot: [mark, [own]] for slot, mark, (path, _) in zip(slots(found), marks, found)
-                if part_of_page(path) == "page"})
+        streams: dict[str, set] = {}
+        for host, page in zip(*_columns(batch, "host", "html")):
+            streams.setdefault(host, set()).add(tuple(block.token for block in blocks(page or "")))
+        wrappers = [reduce(wrappers_of.merge, map(wrappers_of.fold, sorted(pages))) for pages in streams.values()]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(hosts), pa.string()), pa.array(map(json.dumps, hosts.values()), pa.string())],
-            names=["host", "wrapper"])
+            [pa.array(list(streams), pa.string()), pa.array(map(json.dumps, wrappers), pa.string())], names=["host", "wrapper"])
+
 
+def _merged(parts: pd.DataFrame) -> pd.DataFrame:
+    """The wrapper of a host from those of all its batches."""
+    wrapper = reduce(wrappers_of.merge, map(_read, sorted(set(parts["wrapper"]))))
+    return pd.DataFrame({"site": parts["host"].iloc[:1], "wrapper": [json.dumps(wrapper)]})
 
-def _templates(parts: pd.DataFrame) -> pd.DataFrame:
-    """The slots of a host's template, from the wrappers of all its batches."""
-    wrapper: dict[str, list] = {}
-    for part in parts["wrapper"]:
-        merge(wrapper, json.loads(part))
-    template = [slot for slot, seen in wrapper.items() if seen and len(seen[1]) >= TEMPLATE_PAGES]
-    return pd.DataFrame({"site": parts["host"].iloc[:1], "template": [template]})
+
+def _read(wrapper: str) -> list[wrappers_of.Group]:
+    return [wrappers_of.Group(tuple(tokens), optional, repeated) for tokens, optional, repeated in json.loads(wrapper)]
+
+
+@lru_cache(maxsize=100)
+def _wrapper(text: str) -> tuple[wrappers_of.Group, ...]:
+    return tuple(_read(text))
+
+
+def _filled(batches):
+    """The texts in each slot: ``(host, slot, text, page)`` with hashes of the text and the page."""
+    for batch in small_batches(batches, "html", 8_000_000):
+        rows = set()
+        for host, page, wrapper in zip(*_columns(batch, "host", "html", "wrapper")):
+            found = blocks(page or "")
+            marks = [_mark(block.text) for block in found]
+            # copies of a page count once
+            own = zlib.crc32(repr(marks).encode())
+            rows.update((host, slot, mark, own) for slot, mark, block in zip(
+                _slots(wrapper, found), marks, found) if block.part == "page" and slot >= 0)
+        if rows:
+            host, *numbers = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(host), *[pa.array(n, pa.int64()) for n in numbers]],
+                                             names=["host", "slot", "text", "page"])
+
+
+def site_wrappers(pages: DataFrame) -> DataFrame:
+    """``(site, wrapper, template)`` of each host in ``pages(host, html)``: its wrapper and the texts of its template by slot."""
+    spark = pages.sparkSession
+    path = fresh_folder(spark, "wrappers")
+    pages.mapInArrow(_wrappers, "host string, wrapper string").groupBy("host").applyInPandas(
+        _merged, "site string, wrapper string").write.parquet(path)
+    # the written table's size tells Spark whether it can be broadcast
+    wrappers = spark.read.parquet(path)
+    filled = pages.join(wrappers, F.col("host") == F.col("site")).select("host", "html", "wrapper").mapInArrow(
+        _filled, "host string, slot bigint, text bigint, page bigint").distinct()
+    texts = filled.groupBy("host", "slot", "text").agg(F.count("*").alias("pages"))
+    again = F.col("pages") >= TEMPLATE_PAGES
+    slots = texts.groupBy("host", "slot").agg((F.sum(F.when(again, F.col("pages")).otherwise(0)) / F.sum("pages")).alias("share")).join(
+        filled.select("host", "slot", "page").distinct().groupBy("host", "slot").agg(F.count("*").alias("all")), ["host", "slot"])
+    constant = (F.col("share") >= TEMPLATE_SHARE) | (F.col("pages") >= TEMPLATE_SHARE * F.col("all"))
+    template = texts.where(again).join(slots, ["host", "slot"]).where(constant).groupBy("host").agg(
+        F.collect_list(F.struct("slot", "text")).alias("template"))
+    return written(wrappers.join(template, F.col("site") == F.col("host"), "left").select("site", "wrapper", "template"), "site-wrappers")
+
+
+def _chosen(found: list[Block], template: set[tuple[int, int]], places: list[int]) -> list[str]:
+    """The main text among a page's blocks."""
+    article = [block.text for block in found if block.part == "article"]
+    rest = [block.text for block, slot in zip(found, places) if block.part == "page" and (slot, _mark(block.text)) not in template]
+    return rest if sum(map(len, rest)) > LARGER * sum(map(len, article)) else article
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -156,27 +221,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     without a host in their address share a wrapper.  Repeated rows are treated
     alike; an input column ``text`` is replaced.
     """
+    given = [c for c in pages.columns if c != "text"]
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    path = fresh_folder(pages.sparkSession, "wrappers")
-    pages.select(host.alias("host"), "html").mapInArrow(
-        _wrappers, "host string, wrapper string").groupBy("host").applyInPandas(
-        _templates, "site string, template array<string>").write.parquet(path)
-    # the written table's size tells Spark whether it can be broadcast
-    rules = pages.sparkSession.read.parquet(path)
+    rows = pages.select(F.struct(*given).alias("row"), host.alias("host"), "html")
+    sites = site_wrappers(rows.select("host", "html"))
 
     def extract(batch):
-        texts, names = [], batch.schema.names
-        for page, template in zip(batch.column(names.index("html")).to_pylist(),
-                                    batch.column(names.index("template")).to_pylist()):
-            found, template = blocks(page or ""), set(template or ())
-            article = [text for path, text in found if part_of_page(path) == "article"]
-            texts.append("\n".join(article or [
-                text for slot, (path, text) in zip(slots(found), found)
-                if part_of_page(path) == "page" and slot not in template]))
+        texts = []
+        for page, wrapper, template in zip(*_columns(batch, "html", "wrapper", "template")):
+            found = blocks(page or "")
+            places = _slots(wrapper, found) if template else [-1] * len(found)
+            texts.append("\n".join(_chosen(found, {(t["slot"], t["text"]) for t in template or ()}, places)))
         return [pa.array(texts, pa.string())]
 
-    return add_columns(pages.join(rules, host == F.col("site"), "left"), "text string", extract, "html").drop(
-        "site", "template")
+    found = add_columns(rows.join(sites, F.col("host") == F.col("site")), "text string", extract, "html")
+    return found.select(*[F.col("row")[c].alias(c) for c in given], "text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
