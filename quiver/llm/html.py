@@ -195,8 +195,8 @@ def site_wrappers(pages: DataFrame) -> DataFrame:
         _merged, "site string, wrapper string").write.parquet(path)
     # the written table's size tells Spark whether it can be broadcast
     wrappers = spark.read.parquet(path)
-    filled = pages.join(wrappers, F.col("host") == F.col("site")).select("host", "html", "wrapper").mapInArrow(
-        _filled, "host string, slot bigint, text bigint, page bigint").distinct()
+    filled = written(pages.join(wrappers, F.col("host") == F.col("site")).select("host", "html", "wrapper").mapInArrow(
+        _filled, "host string, slot bigint, text bigint, page bigint").distinct(), "filled-slots")
     texts = filled.groupBy("host", "slot", "text").agg(F.count("*").alias("pages"))
     again = F.col("pages") >= TEMPLATE_PAGES
     slots = texts.groupBy("host", "slot").agg((F.sum(F.when(again, F.col("pages")).otherwise(0)) / F.sum("pages")).alias("share")).join(

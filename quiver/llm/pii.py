@@ -25,10 +25,11 @@ IP = r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
-# up to three words, and an identifier with a digit; a space may lack only after a colon or the like
-WORD = r"\p{L}[^\s0-9]*+\x20"
-LABEL = rf"(?<!\p{{L}})((?:{WORD}){{0,2}}(?:{WORD}|\p{{L}}++[:#=]))"
-LABELLED = LABEL + r"(?=[^\s0-9]*+[0-9])(?:\+?[0-9(][\x20().0-9-]{7,}[0-9]|[^\s,;]{4,}[^\s,;.!?])"
+# up to three words, and an identifier with a digit; a space may lack only after a colon or the like.  Words and what
+# comes before the digit have at most 50 characters, so that long texts without spaces take linear time
+WORD = r"\p{L}[^\s0-9]{0,49}+\x20"
+LABEL = rf"(?<!\p{{L}})((?:{WORD}){{0,2}}(?:{WORD}|\p{{L}}{{1,50}}+[:#=]))"
+LABELLED = LABEL + r"(?=[^\s0-9]{0,50}+[0-9])(?:\+?[0-9(][\x20().0-9-]{7,}[0-9]|[^\s,;]{4,}[^\s,;.!?])"
 ROUNDS = 3
 LEAST_CONFIDENCE = 0.8
 # a pattern is judged as if it had introduced this many unknown identifiers more

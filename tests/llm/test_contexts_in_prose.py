@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from quiver.llm import pii
 
 
@@ -14,3 +16,11 @@ def test_identifiers_in_prose_are_masked(spark):
     assert masked[0] == "please call me on [phone] today"
     assert masked[90] == "You can call me on [identifier]."
     assert all(masked[i] == text for i, text in rows if i >= 100)
+
+
+def test_long_texts_without_spaces_take_linear_time(spark):
+    texts = ["a-" * 200_000, "a:" * 200_000, "account no: X1234567 " + "b" * 200_000]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    started = time.monotonic()
+    assert pii.with_personal_data(docs).count() == 3
+    assert time.monotonic() - started < 60
