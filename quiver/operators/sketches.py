@@ -1,12 +1,14 @@
 """Approximate aggregates for very large groups.
 
-Both use Spark's built-in mergeable sketches, which run as partial
+All use Spark's built-in mergeable sketches, which run as partial
 aggregates: every task summarises its rows and only the sketches are
 shuffled, so a hub with millions of followers costs a fixed-size buffer.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +46,20 @@ def approx_follower_quantiles(edges: DataFrame, quantiles=DEFAULT_QUANTILES,
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("followers"))
     return agg.select(F.inline(pairs)).select(F.col("q").cast("double"),
                                               F.col("followers").cast("bigint"))
+
+
+def frequent_tokens(tokens: DataFrame, share: float = 0.001, error: float = 0.0001) -> DataFrame:
+    """``(token, n)``: tokens that make up at least ``share`` of all rows of ``tokens(token)``, and about how many rows.
+
+    ``n`` is off by at most ``error`` of all rows, and so is the limit: tokens
+    between ``share`` and ``share - error`` may be listed.  Every task keeps a
+    frequent-items sketch of a fixed number of tokens, and sketches are merged, so
+    memory doesn't grow with the number of different tokens.  Null tokens don't count.
+    """
+    # a sketch of m tokens is off by 3.5 / m of all rows at most; half the allowed error is left for the limit
+    kept = 1 << math.ceil(math.log2(7 / error))
+    listed = math.ceil(1 / (share - error))
+    found = tokens.where(F.col("token").isNotNull()).agg(
+        F.call_function("approx_top_k", F.col("token"), F.lit(listed), F.lit(kept)).alias("top"), F.count("*").alias("rows"))
+    return found.select("rows", F.inline("top")).where(F.col("count") >= (share - error / 2) * F.col("rows")).select(
+        F.col("item").alias("token"), F.col("count").alias("n"))

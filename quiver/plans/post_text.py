@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quiver.functions.tokens import last_field, text_lines
 
-from quiver.operators import text
+from quiver.operators import sketches, text
 from quiver.sources.tables import posts
 
 POST_LINES_SQL = """select post_id, (generate_subscripts(parts, 1))::bigint as line_no, unnest(parts) as value
@@ -54,3 +54,9 @@ def last_token_counts_by_lang(spark: SparkSession, folder: str) -> DataFrame:
     tokens = lines.select("lang", last_field(F.col("value"), " ").alias("token")).where(
         F.col("token").isNotNull())
     return tokens.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def frequent_line_endings(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens that end at least one in a thousand lines of post text, in bounded memory."""
+    lines = posts(spark, folder).select(F.explode(text_lines(F.col("body"))).alias("value"))
+    return sketches.frequent_tokens(lines.select(last_field(F.col("value"), " ").alias("token")))

@@ -104,6 +104,23 @@ def streaming_triangle_counts(spark: SparkSession, folder: str, work_dir: str |
     return BatchLogTable(spark, table, ["id"]).read("id BIGINT, triangles BIGINT")
 
 
+STREAMING_FOLLOWER_BURSTS_SQL = """with f as (select user_id as id, followed_at as t from follows
+  where follower_id is not null and user_id is not null and followed_at is not null),
+g as (select id, t, coalesce(t > lag(t) over (partition by id order by t) + interval 1 hour, false)::int as starts from f),
+r as (select id, t, sum(starts) over (partition by id order by t rows unbounded preceding) as run from g)
+select id, timezone('UTC', min(t)) as burst_start, timezone('UTC', max(t)) as burst_end, count(*) as follows
+from r group by id, run having count(*) >= 3"""
+
+
+def streaming_follower_bursts(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Runs of new followers in quick succession over ``follows`` read as a stream."""
+    table, checkpoint = _folders(spark, work_dir, "stream-bursts")
+    source = read_stream(spark, table_path(folder, "follows"), FOLLOW_SCHEMA)
+    _finish(streams.follow_runs_stream(source, table, checkpoint))
+    return streams.bursts(BatchLogTable(spark, table, ["id", "hour"], mode="append").read(
+        "id BIGINT, hour TIMESTAMP, first TIMESTAMP, last TIMESTAMP, follows BIGINT"))
+
+
 def streaming_last_token_counts(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Running counts of line-ending tokens over ``posts`` read as a stream."""
     table, checkpoint = _folders(spark, work_dir, "stream-last-tokens")

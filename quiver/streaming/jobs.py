@@ -75,6 +75,36 @@ def hourly_follows_stream(follows: DataFrame, table_path: str, checkpoint: str,
     return _run(follows, _merging_sink(table, hourly, compact_every), checkpoint, available_now)
 
 
+def follow_runs_stream(follows: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
+    """First and last time and number of each account's follows in every UTC hour ``(id, hour, first, last, follows)``.
+
+    That is all that :func:`bursts` needs to know, so a late follow is one row
+    more however late it comes, and an account with a third of all follows has no
+    more than a row for each hour and batch.
+    """
+    table = BatchLogTable(follows.sparkSession, table_path, ["id", "hour"], mode="append")
+
+    def hourly(batch: DataFrame) -> DataFrame:
+        return batch.dropna(subset=["follower_id", "user_id", "followed_at"]).groupBy(
+            F.col("user_id").alias("id"), utc_hour("followed_at").alias("hour")).agg(
+            F.min("followed_at").alias("first"), F.max("followed_at").alias("last"), F.count("*").alias("follows"))
+    return _run(follows, _merging_sink(table, hourly, 0), checkpoint, available_now)
+
+
+def bursts(hours: DataFrame, least: int = 3) -> DataFrame:
+    """``(id, burst_start, burst_end, follows)``: runs of ``least`` follows or more, each at most an hour after the last.
+
+    ``hours`` comes from :func:`follow_runs_stream`.  Follows in one hour are in
+    one run, so only the gaps between hours matter.
+    """
+    merged = hours.groupBy("id", "hour").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("follows").alias("follows"))
+    in_time = Window.partitionBy("id").orderBy("hour")
+    gap = F.col("first") > F.lag("last").over(in_time) + F.expr("INTERVAL 1 HOUR")
+    runs = merged.withColumn("starts", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("run", F.sum("starts").over(in_time))
+    return runs.groupBy("id", "run").agg(F.min("first").alias("burst_start"), F.max("last").alias("burst_end"),
+                                         F.sum("follows").alias("follows")).where(F.col("follows") >= least).drop("run")
+
+
 def degree_merge_stream(follows: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = True, compact_every: int = 50):
     """Each batch's in- and out-degrees added into a degree table keyed by account."""
