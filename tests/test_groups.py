@@ -10,6 +10,7 @@ from conftest import edges_df
 from quiver.operators.messages import Links
 from quiver.operators.push import ranks_from
 from quiver.operators.structure import link_structure
+from quiver.operators.trusses import truss_numbers
 from quiver.plans.streams import FOLLOW_SCHEMA, read_stream
 from quiver.streaming.store import BatchLogTable
 from quiver.streaming.triangles import triangle_counts_stream
@@ -121,3 +122,20 @@ def test_batch_stopped_between_counts_and_edges_counts_once(spark, scratch, monk
     fail.append(False)
     run()
     assert sorted(map(tuple, BatchLogTable(spark, f"{scratch}/t", ["id"]).read().collect())) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_truss_numbers_equal_peeling(spark):
+    rng = random.Random(2)
+    edges = [(rng.randrange(14), rng.randrange(14)) for _ in range(70)] + [(20, 21), (21, 20)]
+    left = {(min(a, b), max(a, b)) for a, b in edges if a != b}
+    want, k = dict.fromkeys(left, 2), 3
+    while left:
+        near = {v: {x for link in left if v in link for x in link} - {v} for link in left for v in link}
+        weak = {(a, b) for a, b in left if len(near[a] & near[b]) < k - 2}
+        if weak:
+            left = left - weak
+        else:
+            want.update(dict.fromkeys(left, k))
+            k += 1
+    assert {(r.a, r.b): r.truss for r in truss_numbers(edges_df(spark, edges)).collect()} == want
+    assert max(want.values()) > 4
