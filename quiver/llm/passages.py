@@ -5,7 +5,12 @@ it, chosen by content, so equal windows name equal phrases (winnowing,
 Schleimer et al., SIGMOD 2003).  Phrases named in two places recur.  Documents
 are dealt into shards; for each shard an Aho-Corasick automaton of its
 recurring phrases streams the shard's documents and locates every occurrence.
-Only windows around those are compared exactly across the corpus.
+Only windows that name a phrase found there are compared across the corpus, by
+128 bits.
+
+An automaton reads one letter for each word, ten bits of the word's hash, so a
+phrase fits a long integer.  Different phrases that are spelled alike only
+bring more windows to the comparison.
 
 A shard sends the first occurrence of each window only, so a passage that a
 third of all documents share costs one row for each shard.
@@ -20,24 +25,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quiver.llm.words import buffer, run_hashes, small_batches, split_words
+from quiver.llm.words import buffer, mix, run_hashes, small_batches, split_words
 from quiver.session import written
 from quiver.sources.tables import read_table
 
 WINDOW_WORDS = 20
 PHRASE_WORDS = 6
+LETTER_BITS = 10
 # text in a shard, which one task holds at a time
 SHARD_BYTES = 4_000_000
 
 
+def letters(words) -> np.ndarray:
+    """The letter that stands for each word."""
+    return words.hash >> np.uint64(64 - LETTER_BITS)
+
+
 def windows(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start of every window, the start of the phrase that it names, and all phrase hashes."""
-    phrases = run_hashes(words.hash, PHRASE_WORDS)
+    """Start of every window, the start of the phrase that it names, and the spelling of all phrases."""
+    letter = letters(words)
+    phrases = np.zeros(max(0, len(letter) - PHRASE_WORDS + 1), np.uint64)
+    for j in range(PHRASE_WORDS):
+        phrases |= letter[j:j + len(phrases)] << np.uint64(j * LETTER_BITS)
     count = max(0, len(words.doc) - WINDOW_WORDS + 1)
     start = np.flatnonzero(words.doc[:count] == words.doc[len(words.doc) - count:])
     if not len(start):
         return start, start, phrases
-    choices = np.lib.stride_tricks.sliding_window_view(phrases, WINDOW_WORDS - PHRASE_WORDS + 1)
+    choices = np.lib.stride_tricks.sliding_window_view(mix(phrases), WINDOW_WORDS - PHRASE_WORDS + 1)
     return start, start + choices[start].argmin(1), phrases
 
 
@@ -73,46 +87,54 @@ def _recurring(batches):
         yield pa.RecordBatch.from_pandas(held[["phrase", "shard"]], preserve_index=False)
 
 
-def locate(words, at: np.ndarray) -> np.ndarray:
-    """Which words start one of the phrases that start at ``at``, found by automaton."""
-    code = pd.factorize(words.hash)[0]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for phrase in set(map(tuple, code[at[:, None] + np.arange(PHRASE_WORDS)].tolist())):
-        automaton.add_word(phrase)
+def _spelled(letter: np.ndarray) -> str:
+    return (letter + np.uint64(1)).astype("<u4").tobytes().decode("utf-32-le")
+
+
+def locate(words, phrases: np.ndarray) -> np.ndarray:
+    """Which words start one of the spelled ``phrases``, found by automaton."""
+    found = np.zeros(len(words.doc), bool)
+    if not len(phrases):
+        return found
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    shifts = np.arange(PHRASE_WORDS, dtype=np.uint64) * np.uint64(LETTER_BITS)
+    spelled = _spelled(phrases[:, None] >> shifts & np.uint64((1 << LETTER_BITS) - 1))
+    for at in range(0, len(spelled), PHRASE_WORDS):
+        automaton.add_word(spelled[at:at + PHRASE_WORDS])
     automaton.make_automaton()
-    found = np.zeros(len(code), bool)
-    edges = np.flatnonzero(np.diff(words.doc, prepend=-1, append=-1))
-    for a, b in zip(edges[:-1], edges[1:]):
-        ends = [end for end, _ in automaton.iter(tuple(code[a:b].tolist()))]
-        found[a + np.array(ends, np.int64) - PHRASE_WORDS + 1] = True
+    # a match across two documents does no harm, since no window names it
+    ends = np.fromiter((end for end, _ in automaton.iter(_spelled(letters(words)))), np.int64)
+    found[ends - PHRASE_WORDS + 1] = True
     return found
 
 
 def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
     """Windows of a shard that may repeat: the first of each, and spans known to repeat one here."""
     none = np.zeros(0, np.int64)
-    out = {"window": none, "doc_id": none, "row_key": none, "start": none, "stop": none, "repeats": none.astype(bool)}
+    out = {"window": none, "check": none, "doc_id": none, "row_key": none, "start": none, "stop": none, "repeats": none.astype(bool)}
     docs = docs.combine_chunks().sort_by([("doc_id", "ascending"), ("row_key", "ascending")]) if docs.num_rows else docs
     if docs.num_rows and phrases.num_rows:
         words = split_words(*buffer(docs["text"].combine_chunks()))
-        start, named, hashes = windows(words)
-        known = np.isin(hashes[named], phrases["phrase"].to_numpy().view(np.uint64))
-        if known.any():
-            here = locate(words, np.unique(named[known]))[named]
-            start = start[here]
-            window = run_hashes(words.hash, WINDOW_WORDS)[start].view(np.int64)
+        start, named, _ = windows(words)
+        start = start[locate(words, phrases["phrase"].to_numpy().view(np.uint64))[named]]
+        if len(start):
+            window, check = (run_hashes(words.hash, WINDOW_WORDS, seed)[start].view(np.int64) for seed in (7, 9))
             doc, key = (docs[c].to_numpy()[words.doc[start]] for c in ("doc_id", "row_key"))
             begin = np.searchsorted(words.doc, words.doc[start])
             place = start - begin
             # rows are in order of document and start, so the first of each is the earliest
             _, first, code = np.unique(window, return_index=True, return_inverse=True)
+            alike = check == check[first][code]
             later = (doc != doc[first][code]) | (key != key[first][code]) | (place != place[first][code])
-            spans = np.flatnonzero(later)
+            spans = np.flatnonzero(alike & later)
+            # windows that only half of the bits confuse with another are all sent
+            first = np.r_[first, np.flatnonzero(~alike)]
             cut = np.flatnonzero(np.diff(start[spans]) > 1) + 1 if len(spans) else none
             cut = np.union1d(cut, np.flatnonzero(np.diff(words.doc[start[spans]])) + 1).astype(np.int64)
             heads = spans[np.r_[0, cut]] if len(spans) else none
             tails = spans[np.r_[cut - 1, len(spans) - 1]] if len(spans) else none
-            out = {"window": np.r_[window[first], window[heads]], "doc_id": np.r_[doc[first], doc[heads]],
+            out = {"window": np.r_[window[first], window[heads]], "check": np.r_[check[first], check[heads]],
+                   "doc_id": np.r_[doc[first], doc[heads]],
                    "row_key": np.r_[key[first], key[heads]],
                    "start": np.r_[place[first], place[heads]],
                    "stop": np.r_[place[first], place[tails]] + WINDOW_WORDS,
@@ -177,8 +199,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     phrases = phrases.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(
         _recurring, "phrase bigint, shard int")
     found = docs.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(
-        _candidates, "window bigint, doc_id bigint, row_key bigint, start bigint, stop bigint, repeats boolean")
-    order = Window.partitionBy("window", "repeats").orderBy("doc_id", "row_key", "start")
+        _candidates, "window bigint, check bigint, doc_id bigint, row_key bigint, start bigint, stop bigint, "
+                     "repeats boolean")
+    order = Window.partitionBy("window", "check", "repeats").orderBy("doc_id", "row_key", "start")
     spans = found.withColumn("place", F.rank().over(order)).where("repeats or place > 1").select(
         shard, "doc_id", "row_key", "start", "stop")
     return docs.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(
