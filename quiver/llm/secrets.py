@@ -4,9 +4,11 @@ Assignments to password-like names, access keys and long hex strings are found
 by pattern.  Other long tokens are tested for randomness within the encoding
 that their letters suggest: uniform use of its alphabet (chi-squared), runs
 above and below its middle, and correlation of neighbours.  The three give one
-p-value; it is spread evenly for random strings and near 0 for others.  For
-each length class, the corpus-wide histogram of p-values shows which of them
-are rarely anything but random, and only those tokens are reported.
+p-value; it is spread evenly for random strings and near 0 for others.  Within
+each length class, a step-up rule (Benjamini and Hochberg, 1995) sorts out low
+p-values, in a class of one token as in one of millions.  Of the rest, only
+p-values are reported that the corpus-wide histogram shows to be rarely
+anything but random.
 
 All work is done by Spark SQL expressions.
 """
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quiver.llm.spans import count_of, listed, no_spans, overlaps, with_matches
@@ -27,12 +29,18 @@ VALUE = r"[\"']?\x20*+[:=]\x20*+[\"']?([A-Za-z0-9+/_.=-]++)"
 ASSIGN, ACCESS, HEX = NAME + VALUE, r"AKIA[A-Z0-9]{14,}+", r"[0-9a-f]{16,}+"
 # a long token; those without a digit or a letter are left to the other rules
 TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
-DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# letters from rare to frequent in names and words, so that these gather at one end of an alphabet
+DIGITS, LOWER = "0123456789", "zqxjkvbpygfwmucldrhsnioate"
+UPPER = LOWER.upper()
 # encodings from narrow to wide: the letters of one, and its alphabet in order
 ENCODINGS = [("^[0-9a-f]+$", DIGITS + "abcdef"), ("^[0-9A-F]+$", DIGITS + "ABCDEF"),
-             ("^[A-Z2-7]+$", UPPER + "234567"), ("^[0-9a-z]+$", DIGITS + LOWER), ("^[0-9A-Z]+$", DIGITS + UPPER),
-             ("", UPPER + LOWER + DIGITS + "+/-_")]
+             ("^[A-Z2-7]+$", "234567" + UPPER), ("^[0-9a-z]+$", DIGITS + LOWER), ("^[0-9A-Z]+$", DIGITS + UPPER),
+             ("", DIGITS + UPPER + "+/" + LOWER + "-_")]
 BINS = 20
+# p-values by half powers of two; the last level takes all that are lower
+LEVELS = 60
+# largest share of random strings among those that the step-up rule sorts out
+LOST_SHARE = 0.05
 # largest share of non-random strings among those reported
 FALSE_SHARE = 0.1
 
@@ -65,18 +73,27 @@ def randomness(token: Column) -> Column:
     return F.element_at(F.transform(F.array(codes), tests), 1)
 
 
-def accepted_bins(tokens: DataFrame) -> DataFrame:
-    """``(size_class, bin)`` of p-values that few but random strings have.
+def class_limits(tokens: DataFrame) -> DataFrame:
+    """``(size_class, bin, stop)``: the lowest bin of p-values that few but random strings have, and ``stop``.
 
-    Random strings fill all bins of their length class alike.  Their level is
-    taken from the upper half; what a bin holds beyond it is false.
+    ``stop`` is the first level that the step-up rule sorts out in the length
+    class.  Random strings fill all bins of their class alike.  Their number in
+    each is taken from the upper half; what a bin holds beyond it is false.
+    Other strings gather at the low end, so all higher bins are good, too.
     """
-    counts = tokens.groupBy("size_class", "bin").agg(F.count("*").alias("n"))
-    levels = counts.groupBy("size_class").agg(
-        (F.sum(F.when(F.col("bin") >= BINS // 2, F.col("n")).otherwise(0)) / (BINS // 2)).alias("level"))
-    return counts.join(levels, "size_class").where(
-        F.col("n") - F.greatest("level", F.lit(1.0)) - 2 * F.sqrt(F.greatest("level", F.lit(1.0)))
-        <= FALSE_SHARE * F.col("n")).select("size_class", "bin")
+    counts = tokens.groupBy("size_class", "bin", "level").agg(F.count("*").alias("n"))
+    by_class = Window.partitionBy("size_class")  # at most a row for each level
+    low = counts.groupBy("size_class", "level").agg(F.sum("n").alias("n")).withColumns({
+        "all": F.sum("n").over(by_class), "lower": F.sum("n").over(by_class.orderBy(F.desc("level")))})
+    out = F.pow(F.lit(2.0), -F.col("level") / 2) * F.col("all") <= LOST_SHARE * F.col("lower")
+    stops = low.groupBy("size_class").agg(F.coalesce(F.min(F.when(out, F.col("level"))), F.lit(LEVELS + 1)).alias("stop"))
+    counts = counts.join(stops, "size_class").where("level < stop").groupBy("size_class", "stop", "bin").agg(
+        F.sum("n").alias("n"))
+    even = counts.groupBy("size_class").agg(F.greatest(F.lit(1.0), F.sum(
+        F.when(F.col("bin") >= BINS // 2, F.col("n")).otherwise(0)) / (BINS // 2)).alias("even"))
+    return counts.join(even, "size_class").where(
+        F.col("n") - F.col("even") - 2 * F.sqrt("even") <= FALSE_SHARE * F.col("n")).groupBy(
+        "size_class", "stop").agg(F.min("bin").alias("bin"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -99,13 +116,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "doc_id", "base", F.transform(F.filter("token", lambda s: ~s.text.rlike(f"{ACCESS}|{HEX}") & ~overlaps(
             s, F.col("assign"))), lambda s: F.struct(
             s.alias("span"), F.floor(F.log2(F.char_length(s.text))).cast("int").alias("size_class"),
-            F.least(F.floor(randomness(s.text) * BINS), F.lit(BINS - 1)).cast("int").alias("bin"))).alias("token")
+            randomness(s.text).alias("p"))).alias("token")
     ).write.parquet(path)
-    found = spark.read.parquet(path)
-    bins = accepted_bins(found.select(F.inline("token"))).agg(
-        F.collect_set(F.struct("size_class", "bin")).alias("bins"))  # one row: at most 20 bins for each doubling of length
-    return found.crossJoin(F.broadcast(bins)).select("doc_id", "base", F.transform(
-        F.filter("token", lambda t: F.array_contains("bins", F.struct(t.size_class, t.bin))),
+    # a p-value of 0 has no logarithm and gets the last level
+    found = spark.read.parquet(path).withColumn("token", F.transform("token", lambda t: F.struct(
+        t.span.alias("span"), t.size_class.alias("size_class"),
+        F.least(F.floor(t.p * BINS), F.lit(BINS - 1)).cast("int").alias("bin"),
+        F.least(F.floor(-2 * F.log2(t.p)), F.lit(LEVELS)).cast("int").alias("level"))))
+    limits = class_limits(found.select(F.inline("token"))).agg(
+        F.collect_set(F.struct("size_class", "bin", "stop")).alias("limits"))  # one row: a limit for each doubling of length
+    return found.crossJoin(F.broadcast(limits)).select("doc_id", "base", F.transform(
+        F.filter("token", lambda t: F.exists("limits", lambda c: (c.size_class == t.size_class) & (t.bin >= c.bin)
+                                                       & (t.level < c.stop))),
         lambda t: t.span).alias("random"))
 
 
