@@ -10,7 +10,8 @@ the components.
 With 76 bands of 7 values, two documents right at a similarity of 0.85 share no
 band with probability 2e-13, and 2e-8 at 0.8; it is less for more similar ones.
 Groups too large for a task are cut into blocks, and every pair of blocks is
-joined in a task of its own.
+joined in a task of its own.  Small groups share a task, about half a block in
+each, however many there are.
 """
 
 from __future__ import annotations
@@ -225,13 +226,15 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     near = near.join(profiles.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
     blocks = near.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    near.select("id", "component").distinct().join(blocks, "component").write.parquet(f"{folder}/near")
+    near.groupBy("id", "component").agg(F.sum("n_shingles").alias("n_shingles")).join(
+        blocks, "component").write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
+    bundles = max(1, -(-2 * (near.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES))
     sets = docs.join(near, F.col("doc_id") == F.col("id")).select(
         "doc_id", "component", "blocks", "text").mapInArrow(
         _sets(shingle_words), "doc_id bigint, component bigint, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(4096))).otherwise(F.col("component"))
+    bundle = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bundles))).otherwise(F.col("component"))
     tasks = (sets.withColumns({"own": own, "bundle": bundle, "large": F.col("blocks") > 1})
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")}))
