@@ -128,7 +128,8 @@ def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
             later = (doc != doc[first][code]) | (key != key[first][code]) | (place != place[first][code])
             spans = np.flatnonzero(alike & later)
             # windows that only half of the bits confuse with another are all sent
-            first = np.r_[first, np.flatnonzero(~alike)]
+            # in order of place, neighbouring rows are alike and take less room in the shuffle
+            first = np.sort(np.r_[first, np.flatnonzero(~alike)])
             cut = np.flatnonzero(np.diff(start[spans]) > 1) + 1 if len(spans) else none
             cut = np.union1d(cut, np.flatnonzero(np.diff(words.doc[start[spans]])) + 1).astype(np.int64)
             heads = spans[np.r_[0, cut]] if len(spans) else none
@@ -137,7 +138,7 @@ def _candidates(docs: pa.Table, phrases: pa.Table) -> pa.Table:
                    "doc_id": np.r_[doc[first], doc[heads]],
                    "row_key": np.r_[key[first], key[heads]],
                    "start": np.r_[place[first], place[heads]],
-                   "stop": np.r_[place[first], place[tails]] + WINDOW_WORDS,
+                   "stop": np.r_[np.zeros(len(first), np.int64), place[tails] + WINDOW_WORDS],
                    "repeats": np.r_[np.zeros(len(first), bool), np.ones(len(heads), bool)]}
     return pa.table(out)
 
@@ -203,7 +204,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                      "repeats boolean")
     order = Window.partitionBy("window", "check", "repeats").orderBy("doc_id", "row_key", "start")
     spans = found.withColumn("place", F.rank().over(order)).where("repeats or place > 1").select(
-        shard, "doc_id", "row_key", "start", "stop")
+        shard, "doc_id", "row_key", "start",
+        F.when(F.col("repeats"), F.col("stop")).otherwise(F.col("start") + WINDOW_WORDS).alias("stop"))
     return docs.groupBy("shard").cogroup(spans.groupBy("shard")).applyInArrow(
         _without, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
 
