@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from quiver.operators.components import components
 from quiver.operators.edges import distinct_edges, mutual_pairs
-from quiver.operators.skew import DEFAULT_HOT_OUTPUT, DEFAULT_HOT_ROWS, grid_join, grid_plan
+from quiver.operators.skew import DEFAULT_HOT_ROWS, hot_key_rows
 from quiver.session import written
 
 # accounts whose follows are shared by all their followers; each is a bit of a BIGINT
 DEFAULT_HUBS = 63
+# longer lists of follows are dealt out in parts of this length
+DEFAULT_PART = 1000
 
 
 def _best(rows: DataFrame, k: int, *order: Column) -> DataFrame:
@@ -85,29 +87,40 @@ def who_to_follow(edges: DataFrame, k: int = 10, hubs: int = DEFAULT_HUBS) -> Da
     return _best(candidates, k, F.desc("common"), F.asc("candidate")).select("id", "position", "candidate", "common")
 
 
-def similar_accounts(edges: DataFrame, k: int = 10, hot_rows: int = DEFAULT_HOT_ROWS,
-                     hot_output: int = DEFAULT_HOT_OUTPUT) -> DataFrame:
+def similar_accounts(edges: DataFrame, k: int = 10, hot_rows: int = DEFAULT_HOT_ROWS, part: int = DEFAULT_PART) -> DataFrame:
     """``(id, position, similar_id, common, similarity)``: the ``k`` accounts with the most similar followers.
 
     ``similarity`` is the number of common followers (``common``) over the
     number of accounts that follow either.  Self-follows and repeats play no
     part; equal similarities go to the smaller id.
+
+    Every follower sends the list of all accounts it follows to each of them.  Lists
+    for accounts with very many followers are counted before they are shuffled, and
+    the followers of very many accounts send their list from several tasks.
     """
-    follows = distinct_edges(edges.where(F.col("src") != F.col("dst")))
-    sizes = follows.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("size"))
-    sized = follows.join(sizes, F.col("dst") == F.col("id")).select("src", "dst", "size")
-    one = sized.select(F.col("src").alias("by"), F.col("dst").alias("a"), F.col("size").alias("size_a"))
-    two = sized.select(F.col("src").alias("by2"), F.col("dst").alias("b"), F.col("size").alias("size_b"))
-    plan = grid_plan(follows.select(F.col("src").alias("by")), follows.select(F.col("src").alias("by2")),
-                     "by", "by2", hot_rows, hot_output)
-    met = (grid_join(one, two, "by", "by2", plan, ["a"], ["b"]).where(F.col("a") < F.col("b"))
-           .groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("common")))
-    similarity = F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))
-    both = met.withColumn("similarity", similarity).select("common", "similarity", F.inline(F.array(
-        F.struct(F.col("a").alias("id"), F.col("b").alias("similar_id")),
-        F.struct(F.col("b").alias("id"), F.col("a").alias("similar_id")))))
-    return _best(both, k, F.desc("similarity"), F.asc("similar_id")).select(
-        "id", "position", "similar_id", "common", "similarity")
+    follows = written(distinct_edges(edges.where(F.col("src") != F.col("dst"))), "follows")
+    sizes = written(follows.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("size")), "sizes")
+    hot = [row["id"] for row in hot_key_rows(sizes, "size", hot_rows)[0]]
+    lists = written(follows.join(sizes, F.col("dst") == F.col("id")).repartition("src").groupBy("src").agg(
+        F.collect_list(F.struct("dst", "size")).alias("to")).where(F.size("to") > 1).select(
+        F.col("to.dst").alias("dst"), F.col("to.size").alias("size")), "lists")
+    short = lists.where(F.size("dst") <= part).select(F.arrays_zip("dst", "size").alias("own"), "dst", "size")
+    parts = F.transform(F.sequence(F.lit(0), F.expr(f"(size(dst) - 1) div {part}").cast("int")),
+                        lambda i: F.slice(F.arrays_zip("dst", "size"), i * part + 1, part))
+    long = lists.where(F.size("dst") > part).select(F.explode(parts).alias("own"), "dst", "size").repartition(F.col("own")[0]["dst"])
+    sent = short.unionByName(long).select(F.explode("own").alias("own"), "dst", "size").select(
+        F.col("own.dst").alias("id"), F.col("own.size").alias("own"), "dst", "size")
+
+    def closest(met: DataFrame) -> DataFrame:
+        pairs = met.select("id", "own", F.inline(F.arrays_zip(F.col("dst").alias("similar_id"), "size"))).where(
+            F.col("id") != F.col("similar_id")).groupBy("id", "own", "similar_id", "size").agg(F.count("*").alias("common"))
+        similarity = F.col("common") / (F.col("own") + F.col("size") - F.col("common"))
+        return _best(pairs.withColumn("similarity", similarity), k, F.desc("similarity"), F.asc("similar_id")).select(
+            "id", "position", "similar_id", "common", "similarity")
+
+    many = F.col("id").isin(hot)
+    found = closest(sent.where(~many).repartition("id"))
+    return found.unionByName(closest(sent.where(many))) if hot else found
 
 
 def friend_groups(edges: DataFrame) -> DataFrame:

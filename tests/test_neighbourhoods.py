@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from conftest import edges_df
 
-from quiver.operators.neighbourhoods import who_to_follow
+from quiver.operators.neighbourhoods import similar_accounts, who_to_follow
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,20 @@ def test_suggestions(spark, follows, hubs):
     assert sorted(map(tuple, who_to_follow(edges_df(spark, follows), 4, hubs=hubs).collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("hot_rows, part", [(200_000, 1000), (12, 7)])
+def test_look_alikes(spark, follows, hot_rows, part):
+    fans = {}
+    for a, b in follows:
+        if a != b:
+            fans.setdefault(b, set()).add(a)
+    want = []
+    for a in fans:
+        near = sorted((-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), b) for b in fans if b != a and fans[a] & fans[b])
+        want += [(a, i, b, len(fans[a] & fans[b]), -share) for i, (share, b) in enumerate(near[:4], 1)]
+    got = similar_accounts(edges_df(spark, follows), 4, hot_rows=hot_rows, part=part)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_paths_through_hubs_are_not_listed(spark):
     # 3,000 accounts follow one that follows 400 others: 1.2 million paths
     edges = spark.range(3000).selectExpr("id + 1000 as src", "1 as dst").union(spark.range(400).selectExpr("1 as src", "id + 2 as dst"))
