@@ -17,10 +17,10 @@ Layout for scale:
   spreads the links of a hot source over several tasks), so every step is
   one join that moves only the rank table, one partial-aggregated sum per
   target and one left join back onto the rank table;
-* each step's ranks are written with ``checkpoint()`` to the session's
-  checkpoint folder, which cuts the lineage (the plan does not grow with the
-  iteration count) and survives the loss of an executor;
-* ``D`` is a single double read from the checkpointed step.
+* each step is written as Parquet to the shared folder, which cuts the lineage
+  (the plan does not grow with the iteration count) and survives the loss of an
+  executor; compressed columns take much less room than checkpointed rows;
+* ``D`` is a single double read from the written step.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiver.operators.skew import DEFAULT_HOT_ROWS, attach_by_key, expand_multiplicity, hot_key_rows, salt_plan
-from quiver.session import shared_root
+from quiver.session import shared_root, written
 from quiver.sources.snapshots import write_step
 
 
@@ -193,29 +193,19 @@ def dangling_mass(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     return state.agg(F.coalesce(F.sum(F.col("rank") * F.col("leak")), F.lit(0.0)).alias("mass"))
 
 
-def _step_frame(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """``(id, rank, leak, mass)``: old rank, leak fraction and incoming mass per vertex."""
-    state = _with_leak(graph, ranks)
-    inc = contributions(graph, state).groupBy("id").agg(F.sum("contribution").alias("mass"))
-    return (state.join(inc, "id", "left")
-                 .select("id", "rank", "leak", F.coalesce(F.col("mass"), F.lit(0.0)).alias("mass")))
-
-
 def step(graph: RankGraph, ranks: DataFrame, alpha: float, checkpoint: bool = True) -> DataFrame:
     """One PageRank update; returns the state ``(id, rank, leak)``.
 
-    With ``checkpoint`` the intermediate frame is written to the checkpoint
-    folder before the dangling mass is read from it, so the returned frame
-    has a short lineage whatever the iteration count.
+    With ``checkpoint`` the incoming mass of every vertex is written to the shared
+    folder.  The new rank follows from it and two numbers, so nothing else is stored,
+    and the returned frame has a short lineage whatever the iteration count.
     """
-    frame = _step_frame(graph, ranks)
+    state = _with_leak(graph, ranks)
+    d = dangling_mass(graph, state).first()[0]
+    inc = contributions(graph, state).groupBy("id").agg(F.sum("contribution").alias("mass"))
+    frame = state.select("id", "leak").join(inc, "id", "left").select("id", "leak", F.coalesce("mass", F.lit(0.0)).alias("mass"))
     if checkpoint:
-        # persisted first so that writing the checkpoint reads the computed
-        # rows instead of running the step a second time
-        computed = frame.persist(StorageLevel.MEMORY_AND_DISK)
-        frame = computed.checkpoint()
-        computed.unpersist()
-    d = frame.agg(F.sum(F.col("rank") * F.col("leak"))).first()[0] or 0.0
+        frame = written(frame, "ranks")
     n = max(graph.n, 1)
     new_rank = F.lit(alpha / n) + F.lit(1.0 - alpha) * (F.col("mass") + F.lit(d / n))
     return frame.select("id", new_rank.alias("rank"), "leak")
@@ -235,7 +225,7 @@ def run(graph: RankGraph, ranks: DataFrame, alpha: float = 0.15, iterations: int
             if on_step is not None:
                 on_step(i, current.select("id", "rank"))
     finally:
-        # the ranks are checkpointed; kept links would be used again by a later
+        # the ranks are written; kept links would be used again by a later
         # run over the same path, though its files may have changed
         graph.links.unpersist()
     return current.select("id", "rank")
