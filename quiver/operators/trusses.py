@@ -8,12 +8,19 @@ triangles count h or more.  Estimates only fall, and where they come to rest the
 right (Sariyuce, Seshadhri and Pinar, "Local algorithms for hierarchical dense subgraph
 discovery", VLDB 2018).
 
-Triangles are listed once.  Those of a link are counted by value before they are
-shuffled, so a link in very many triangles has a row for each value and no more.
+Triangles are listed once and carry the estimates of their links.  Two things keep the
+steps small.  A link in a triangle can't fall below 1, so triangles with a link at 1 lift
+no other link above 1 and are left out; in a follow graph those are most.  And a link is
+looked at again only after one of its triangles has come to count less for it.
+
+The triangles of a link are counted by value before they are shuffled, so a link in very
+many triangles has a row for each value and no more.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,18 +28,40 @@ from quiver.operators.skew import DEFAULT_HOT_ROWS
 from quiver.operators.triangles import triangle_parts
 from quiver.session import written
 
+# the links of a triangle (a, x, y), each with the column of its estimate
+SIDES = {"ax": ("a", "x"), "ay": ("a", "y"), "xy": ("x", "y")}
+
 
-def _lowered(corners: DataFrame, values: DataFrame) -> DataFrame:
-    """New estimates ``(link, value)`` of all links that lie in triangles."""
-    known = corners.join(values, "link")
-    # the two least values of a triangle tell each of its links the lesser one of the others
-    least = known.groupBy("triangle").agg(F.array_sort(F.collect_list("value")).alias("values"))
-    seen = known.join(least, "triangle").select("link", "value", F.when(
-        F.col("value") == F.col("values")[0], F.col("values")[1]).otherwise(F.col("values")[0]).alias("other"))
-    counts = seen.groupBy("link", F.least("value", "other").alias("worth")).agg(F.count("*").alias("n"))
-    from_top = Window.partitionBy("link").orderBy(F.desc("worth"))
-    return counts.withColumn("n", F.sum("n").over(from_top)).groupBy("link").agg(
-        F.max(F.least("n", "worth")).alias("value"))
+def _corners(triangles: DataFrame) -> DataFrame:
+    """``(a, b, value, worth, was)`` for each link of each triangle: its estimate, and what the triangle
+    counts for it now and counted for it one step before."""
+    def corner(side: str):
+        others = [other for other in SIDES if other != side]
+        return F.struct(F.col(SIDES[side][0]).alias("a"), F.col(SIDES[side][1]).alias("b"), F.col(side).alias("value"),
+                        F.least(*SIDES).alias("worth"), F.least(side, *[f"old_{other}" for other in others]).alias("was"))
+    return triangles.select(F.inline(F.array(*map(corner, SIDES))))
+
+
+def _fallen(corners: DataFrame, links: DataFrame) -> DataFrame:
+    """New estimates ``(a, b, value)`` of ``links(a, b, value)`` where they are less than before.
+
+    ``corners`` are theirs in all triangles that count more than 1.
+    """
+    # a link may have no such triangle left
+    worths = corners.select("a", "b", "value", "worth").union(links.select("a", "b", "value", F.lit(1).cast("bigint")))
+    counts = worths.groupBy("a", "b", "value", "worth").agg(F.count("*").alias("n"))
+    from_top = Window.partitionBy("a", "b").orderBy(F.desc("worth"))
+    return counts.withColumn("n", F.sum("n").over(from_top)).groupBy("a", "b").agg(
+        F.max("value").alias("old"), F.max(F.least("n", "worth")).alias("value")).where("value < old").drop("old")
+
+
+def _updated(triangles: DataFrame, fallen: DataFrame) -> DataFrame:
+    """``triangles`` with the estimates of ``fallen``, and those of before as ``old_...``."""
+    triangles = triangles.select("a", "x", "y", *[F.col(side).alias(f"old_{side}") for side in SIDES])
+    for side, (one, other) in SIDES.items():
+        news = fallen.select(F.col("a").alias(one), F.col("b").alias(other), F.col("value").alias(side))
+        triangles = triangles.join(news, [one, other], "left").withColumn(side, F.coalesce(side, f"old_{side}"))
+    return triangles
 
 
 def truss_numbers(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -41,18 +70,26 @@ def truss_numbers(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFra
     Direction, repeats and self-loops play no part.  Links in no triangle have 2.
     """
     parts = triangle_parts(edges, hot_rows=hot_rows)
-
-    def link(one: str, two: str):
-        return F.struct(F.least(one, two).alias("a"), F.greatest(one, two).alias("b"))
-
-    corners = written(parts.closed.select(F.struct("a", "x", "y").alias("triangle"), F.explode(
-        F.array(link("a", "x"), link("a", "y"), link("x", "y"))).alias("link")), "triangle-links")
-    values, total = written(corners.groupBy("link").agg(F.count("*").alias("value")), "trusses"), None
+    triangles = written(parts.closed.select("a", "x", "y"), "triangles")
+    links = triangles.select(F.inline(F.array(*[
+        F.struct(F.col(one).alias("a"), F.col(other).alias("b")) for one, other in SIDES.values()])))
+    steps = [written(links.groupBy("a", "b").agg(F.count("*").alias("value")), "trusses")]
+    again = steps[0].where("value > 1")
+    for side, (one, other) in SIDES.items():
+        triangles = triangles.join(again.select(
+            F.col("a").alias(one), F.col("b").alias(other), F.col("value").alias(side)), [one, other])
+    triangles = written(triangles.select("*", *[F.col(side).alias(f"old_{side}") for side in SIDES]), "triangles")
+    corners = _corners(triangles)
     while True:
-        now = values.agg(F.sum("value")).first()[0]
-        if now == total:
+        fallen = written(_fallen(corners, again), "trusses")
+        if fallen.isEmpty():
             break
-        total, values = now, written(_lowered(corners, values), "trusses")
-    links = parts.oriented.select(link("a", "b").alias("link"))
-    return links.join(values, "link", "left").select(
-        "link.a", "link.b", (F.coalesce("value", F.lit(0)) + 2).cast("int").alias("truss"))
+        steps.append(fallen)
+        triangles = written(_updated(triangles.where(F.least(*SIDES) > 1), fallen), "triangles")
+        again = written(_corners(triangles).where("value > 1 and worth < was").select("a", "b", "value").distinct(), "again")
+        corners = _corners(triangles.where(F.least(*SIDES) > 1)).join(again.select("a", "b"), ["a", "b"], "left_semi")
+    # estimates only fall, so the least is the last
+    found = reduce(DataFrame.union, steps).groupBy("a", "b").agg(F.min("value").alias("value"))
+    return parts.oriented.select("a", "b").join(found, ["a", "b"], "left").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+        (F.coalesce("value", F.lit(0)) + 2).cast("int").alias("truss"))

@@ -7,6 +7,7 @@ import random
 import pytest
 from conftest import edges_df
 
+from quiver.operators import trusses
 from quiver.operators.messages import Links
 from quiver.operators.push import ranks_from
 from quiver.operators.structure import link_structure
@@ -139,3 +140,22 @@ def test_truss_numbers_equal_peeling(spark):
             k += 1
     assert {(r.a, r.b): r.truss for r in truss_numbers(edges_df(spark, edges)).collect()} == want
     assert max(want.values()) > 4
+
+
+def test_truss_steps_leave_out_links_that_are_at_rest(spark, monkeypatch):
+    # six accounts that are all linked, a strip that unravels link by link, and 300 triangles by themselves
+    knit = [(a, b) for a in range(6) for b in range(a)]
+    strip = [(a, a + n) for a in range(10, 22) for n in (1, 2)] + [(22, 23)]
+    single = [(a + i, a + (i + 1) % 3) for a in range(100, 1000, 3) for i in range(3)]
+    rows, write = [], trusses.written
+
+    def counted(df, label):
+        out = write(df, label)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(trusses, "written", counted)
+    got = {(r.a, r.b): r.truss for r in truss_numbers(edges_df(spark, knit + strip + single)).collect()}
+    assert got == {(min(e), max(e)): 6 if e in knit else 3 for e in knit + strip + single}
+    # the triangles and the first estimates; no later step comes near the 900 links of single triangles
+    assert rows[0] > 300 and rows[1] > 900 and len(rows) > 5 and max(rows[2:]) < 60
