@@ -116,6 +116,11 @@ class BatchLogTable:
         paths += self._batches(folder).values()
         return self._merge(self.spark.read.parquet(*paths)) if paths else None
 
+    def committed(self) -> bool:
+        """Whether the table holds a snapshot or a batch."""
+        _, folder, snapshot = self._live()
+        return bool(snapshot or self._batches(folder))
+
     def read(self, schema: str | None = None) -> DataFrame:
         """The merged table without the batch column; empty with ``schema`` when nothing is committed."""
         merged = self._merged()

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiver.operators.triangles import triangle_parts
+from quiver.operators.triangles import directed_pairs, triangle_parts
 from quiver.session import written
 from quiver.streaming.jobs import _run
 from quiver.streaming.store import BatchLogTable
@@ -62,11 +62,18 @@ def triangle_counts_stream(follows: DataFrame, table_path: str, checkpoint: str,
     edges = BatchLogTable(spark, f"{table_path}.edges", ["src", "dst"], mode="append")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = edges.read(EDGES)
         arrived = batch.where("follower_id <> user_id").select(
-            F.col("follower_id").alias("src"), F.col("user_id").alias("dst")).distinct()
-        new = written(arrived.join(stored, ["src", "dst"], "left_anti"), "new-edges")
-        corners = new_triangles(new, stored).select(F.explode(F.array("a", "b", "c")).alias("id"))
+            F.col("follower_id").alias("src"), F.col("user_id").alias("dst"))
+        if edges.committed():
+            stored = edges.read(EDGES)
+            new = written(arrived.distinct().join(stored, ["src", "dst"], "left_anti"), "new-edges")
+            triangles = new_triangles(new, stored)
+        else:
+            # nothing to compare with; repeats fall together where edges are folded into pairs
+            parts = triangle_parts(arrived)
+            new = directed_pairs(parts.oriented).select("src", "dst")
+            triangles = parts.cycles.select(F.col("v1").alias("a"), F.col("v2").alias("b"), F.col("v3").alias("c"))
+        corners = triangles.select(F.explode(F.array("a", "b", "c")).alias("id"))
         counts.write_batch(corners.groupBy("id").agg(F.count("*").alias("triangles")), batch_id)
         edges.write_batch(new, batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:

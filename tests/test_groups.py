@@ -11,8 +11,10 @@ from quiver.operators import trusses
 from quiver.operators.messages import Links
 from quiver.operators.push import ranks_from
 from quiver.operators.structure import link_structure
+from quiver.operators.triangles import close_wedges, triangle_parts
 from quiver.operators.trusses import truss_numbers
 from quiver.plans.streams import FOLLOW_SCHEMA, read_stream
+from quiver.streaming import triangles as stream_triangles
 from quiver.streaming.store import BatchLogTable
 from quiver.streaming.triangles import triangle_counts_stream
 
@@ -125,6 +127,26 @@ def test_batch_stopped_between_counts_and_edges_counts_once(spark, scratch, monk
     assert sorted(map(tuple, BatchLogTable(spark, f"{scratch}/t", ["id"]).read().collect())) == [(1, 1), (2, 1), (3, 1)]
 
 
+def test_first_batch_is_not_joined_with_stored_edges(spark, scratch, monkeypatch):
+    joined = []
+    monkeypatch.setattr(stream_triangles, "new_triangles", lambda new, stored, count=stream_triangles.new_triangles: (
+        joined.append(stored.count()), count(new, stored))[1])
+    for batch in ([(1, 2), (2, 3), (3, 1), (3, 1), (1, 3)], [(3, 2), (1, 2)]):
+        spark.createDataFrame([(a, b, None) for a, b in batch], FOLLOW_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/in")
+        triangle_counts_stream(read_stream(spark, f"{scratch}/in", FOLLOW_SCHEMA), f"{scratch}/t", f"{scratch}/c").awaitTermination()
+    assert joined == [4]
+    assert sorted(map(tuple, BatchLogTable(spark, f"{scratch}/t", ["id"]).read().collect())) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_only_wedges_that_a_cycle_can_use_are_closed(spark):
+    # 1 follows 2 and 3, which follow each other: a triangle, but no cycle
+    oriented = triangle_parts(edges_df(spark, [(1, 2), (1, 3), (2, 3), (3, 2), (3, 4), (4, 2), (2, 5), (3, 5)])).oriented
+    everything = {frozenset((r.a, r.x, r.y)) for r in close_wedges(oriented, oriented).collect()}
+    assert everything == {frozenset((1, 2, 3)), frozenset((2, 3, 4)), frozenset((2, 3, 5))}
+    assert [{r.a, r.x, r.y} for r in close_wedges(oriented, oriented, in_line=True).collect()] == [{2, 3, 4}]
+
+
 def test_truss_numbers_equal_peeling(spark):
     rng = random.Random(2)
     edges = [(rng.randrange(14), rng.randrange(14)) for _ in range(70)] + [(20, 21), (21, 20)]
